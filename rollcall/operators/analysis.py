@@ -20,7 +20,6 @@ from rollcall.config import (
 )
 from rollcall.functions.columns import count_where, flag, grade_class, grade_ordinal, pct, ratio, size_band
 
-_ALL = Window.partitionBy()  # whole (small, aggregated) result as one frame, for shares of a total
 
 
 def distinct_nonnull(c):
@@ -29,7 +28,8 @@ def distinct_nonnull(c):
 
 def share_of_total(counts: DataFrame, count_col: str, out: str = "pct", places: int = 2) -> DataFrame:
     """Add ``out`` = count / sum(count) * 100 over an aggregated frame."""
-    return counts.withColumn(out, pct(F.col(count_col), F.sum(count_col).over(_ALL), places))
+    whole = Window.partitionBy()  # the whole (small, aggregated) result as one frame
+    return counts.withColumn(out, pct(F.col(count_col), F.sum(count_col).over(whole), places))
 
 
 def yearly_summary(clean: DataFrame, limit: float = TRANSFER_RATIO_LIMIT) -> DataFrame:
