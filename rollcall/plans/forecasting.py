@@ -39,8 +39,17 @@ def latest_per_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrollment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-year forecast per school and grade (history held)."""
-    return M.forecast_hold(fitted_model(spark, base_dir), training_frame(spark, base_dir))
+    """Next-year forecast per school and grade (history held), written and read back.
+
+    Validation metrics on the held-out year come from the same fitted model
+    (see :func:`validation_metrics`).
+    """
+    from rollcall.plans.jobs import run_folder
+    from rollcall.sources.sinks import write_table
+
+    path = run_folder(spark, "forecast")
+    write_table(M.forecast_hold(fitted_model(spark, base_dir), training_frame(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def validation_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
