@@ -249,42 +249,59 @@ def quality_report(raw: DataFrame, current_year: int = CURRENT_YEAR,
                    threshold: float = SPARSE_FILL_THRESHOLD) -> DataFrame:
     """Roll-up of the raw-fact checks as (metric, value) rows.
 
-    Live rows are read as the profiling stage reads them (no dedup).  Each
-    metric is a scalar subquery; the raw scan is shared where the plans agree.
+    Live rows are read as the profiling stage reads them (no dedup).  Three
+    passes over the raw fact, each computed once: one aggregation of the wide
+    rows for counts and fill rates (live-only metrics are conditional
+    aggregates), one over the key columns alone for the distinct counts
+    (Spark expands those narrow rows once per distinct column and
+    pre-aggregates map-side), and one per-student grouping for mobility.
+    The last two enter as single-row scalar subqueries, each referenced once.
     """
     status = F.col("sys_delete_status")
-    live = raw.filter(status == 0)
+    live = flag(status == 0)
     y = F.col("school_year")
-    base = live.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.min(y).alias("min_year"), F.max(y).alias("max_year"),
-        count_where(F.col("enrollment_days") == 0).alias("zero_day_records"),
-        count_where(y > current_year).alias("future_records"),
-    )
-
-    def distinct_with_null(c):
-        return live.select(c).distinct().agg(F.count(F.lit(1))).scalar()
 
-    raw_totals = raw.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(~flag(status == 0)).alias("d"),
-                                  *[F.count(c).alias(f"f{i}") for i, c in enumerate(raw.columns)]))
-    rt = raw_totals.scalar()
-    distinct_keys = raw.select(KEY).distinct().agg(F.count(F.lit(1))).scalar()
-    sparse = sum((F.round(F.try_divide(rt[f"f{i}"].cast("double"), rt["n"]) * 100.0, 2) < threshold).cast("int")
-                 for i in range(len(raw.columns)))
-    mobile = mobile_pairs(live).agg(F.count(F.lit(1))).scalar()
+    def distinct_with_null(c: str, where=None):
+        """Distinct values of ``c`` (among rows ``where`` holds), NULL counted as one value."""
+        v, is_null = F.col(c), F.col(c).isNull()
+        if where is not None:
+            v, is_null = F.when(where, v), where & is_null
+        return F.count_distinct(v) + F.coalesce(F.max(F.when(is_null, 1)), F.lit(0))
+
+    distinct = raw.select(KEY, "student_key", "school_key", "school_year", "sys_delete_status").agg(F.struct(
+        distinct_with_null("student_key", live).alias("unique_students"),
+        distinct_with_null("school_key", live).alias("unique_schools"),
+        distinct_with_null("school_year", live).alias("school_years"),
+        distinct_with_null(KEY).alias("distinct_keys"),
+    )).scalar()
+    mobile = mobile_pairs(raw.filter(live)).agg(F.count(F.lit(1))).scalar()
+    wide = raw.agg(
+        F.count_if(live).alias("total_records"),
+        F.min(F.when(live, y)).alias("min_year"), F.max(F.when(live, y)).alias("max_year"),
+        F.count_if(live & flag(F.col("enrollment_days") == 0)).alias("zero_day_records"),
+        F.count_if(live & flag(y > current_year)).alias("future_records"),
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(~live).alias("deleted_filtered"),
+        *[F.count(c).alias(f"_f{i}") for i, c in enumerate(raw.columns)],
+    )
+    t = wide.select("*", distinct.alias("_d"), mobile.alias("_mobile"))
+    # Columns whose fill % (2 places) is below the threshold, as one expression.
+    sparse = F.expr(" + ".join(
+        f"CAST(round(try_divide(CAST(_f{i} AS DOUBLE), raw_rows) * 100.0, 2) < {float(threshold)} AS INT)"
+        for i in range(len(raw.columns))))
     metrics = [
         ("total_records", F.col("total_records")),
-        ("unique_students", distinct_with_null("student_key")),
-        ("unique_schools", distinct_with_null("school_key")),
-        ("school_years", distinct_with_null("school_year")),
+        ("unique_students", F.col("_d.unique_students")),
+        ("unique_schools", F.col("_d.unique_schools")),
+        ("school_years", F.col("_d.school_years")),
         ("min_year", F.col("min_year")),
         ("max_year", F.col("max_year")),
-        ("deleted_filtered", rt["d"]),
-        ("pk_duplicates", rt["n"] - distinct_keys),
+        ("deleted_filtered", F.col("deleted_filtered")),
+        ("pk_duplicates", F.col("raw_rows") - F.col("_d.distinct_keys")),
         ("sparse_columns", sparse),
         ("zero_day_records", F.col("zero_day_records")),
         ("zero_day_pct", pct("zero_day_records", "total_records")),
         ("future_records", F.col("future_records")),
-        ("mobile_students", mobile),
+        ("mobile_students", F.col("_mobile")),
     ]
-    return _unpivot(base, [F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in metrics])
+    return _unpivot(t, [F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in metrics])

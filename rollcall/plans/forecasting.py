@@ -9,15 +9,43 @@ from rollcall.config import ModelParams
 from rollcall.functions.joins import broadcast_if_small
 from rollcall.operators import cohort as CO
 from rollcall.operators import model as M
-from rollcall.plans.features import enrollment_panel, feature_table
+from rollcall.operators import panel as P
+from rollcall.plans import features
+from rollcall.sources.sinks import cut_lineage
 from rollcall.sources.tables import read_school_dim
 
 _FITTED: dict = {}
+_SHARED: dict = {}
+
+
+def _shared(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
+    """An intermediate several reports read, checkpointed once per application.
+
+    The panel and the training frame are aggregates (schools x grades x
+    years), small next to the raw fact; materialising them in the shared
+    checkpoint folder means each report starts from them instead of
+    re-deduplicating the raw fact, and a lost executor does not send the
+    work back to the raw scan.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, name)
+    if key not in _SHARED:
+        _SHARED[key] = cut_lineage(build(spark, base_dir))
+    return _SHARED[key]
+
+
+def enrollment_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enrollment panel, checkpointed for the forecast reports."""
+    return _shared(spark, base_dir, "panel", features.enrollment_panel)
+
+
+def _training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    panel = enrollment_panel(spark, base_dir)
+    return M.training_frame(P.feature_table(panel), read_school_dim(spark, base_dir))
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dim-matched feature rows ready for fitting."""
-    return M.training_frame(feature_table(spark, base_dir), read_school_dim(spark, base_dir))
+    return _shared(spark, base_dir, "training_frame", _training_frame)
 
 
 def fitted_model(spark: SparkSession, base_dir: str, params: ModelParams = ModelParams()) -> M.FittedModel:
@@ -130,7 +158,7 @@ def method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_school_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows whose school key has no row in the school dimension."""
-    feats = feature_table(spark, base_dir)
+    feats = features.feature_table(spark, base_dir)
     dim = read_school_dim(spark, base_dir).select("school_key")
     lost = feats.join(dim, "school_key", "left_anti")
     return lost.groupBy("school_key").agg(F.count(F.lit(1)).alias("feature_rows"),
@@ -140,7 +168,7 @@ def unmatched_school_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def features_with_school(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table with school name, type and community area (NULL when unmatched)."""
-    feats = feature_table(spark, base_dir).drop("grade_numeric")
+    feats = features.feature_table(spark, base_dir).drop("grade_numeric")
     dim = broadcast_if_small(read_school_dim(spark, base_dir)
                              .select("school_key", "school_name", "school_type", "community_area"))
     return feats.join(dim, "school_key", "left")
