@@ -138,30 +138,36 @@ def entry_months(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("enrollments")))
 
 
-def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_name: str = "rows") -> DataFrame:
+def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_name: str = "rows",
+                          extra=()) -> DataFrame:
     """Equal-width histogram with every bin present.
 
     Range = min..max of the values; bin i covers [lo + (i-1)w, lo + iw), the
-    last bin also holds max.  All values equal -> everything in bin 1.  The
-    bounds are scalar subqueries (one small aggregation), the bin index is a
-    row-wise expression, and the empty bins come from a generated 1..bins
-    sequence, so no value is ever sorted or collected.
+    last bin also holds max.  All values equal -> everything in bin 1.
+
+    The bounds (and any ``extra`` (name, aggregate) pairs, returned on every
+    row) are one scalar subquery, attached once as a column so the values are
+    aggregated for it a single time.  Rows are counted per bin with map-side
+    combine, the at most ``bins`` counts are folded into one map, and the
+    bins 1..bins are generated from that single row, so empty bins appear
+    without a join and no value is sorted or collected.
     """
     v = F.col(value_col).cast("double")
-    bounds = values.agg(F.struct(F.min(v).alias("lo"), F.max(v).alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    bounds = values.agg(F.struct(F.min(v).alias("lo"), F.max(v).alias("hi"),
+                                 *[agg.alias(name) for name, agg in extra])).scalar()
+    lo, hi = F.col("_b.lo"), F.col("_b.hi")
     width = (hi - lo) / bins
-    idx = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((v - lo) / width).cast("int") + 1, F.lit(bins)))
-    counts = (values.filter(v.isNotNull()).select(idx.alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias(count_name)))
-    grid = (values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-            .filter(lo.isNotNull()))
-    return (grid.join(counts, "bin", "left")
-            .select("bin",
-                    (lo + (F.col("bin") - 1) * width).alias("bin_low"),
-                    (lo + F.col("bin") * width).alias("bin_high"),
-                    F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
+    x = F.col("_v")
+    idx = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((x - lo) / width).cast("int") + 1, F.lit(bins)))
+    per_bin = (values.select(v.alias("_v"), bounds.alias("_b")).filter(x.isNotNull())
+               .groupBy("_b", idx.alias("bin")).agg(F.count(F.lit(1)).alias("_n")))
+    one = per_bin.groupBy("_b").agg(F.map_from_entries(F.collect_list(F.struct("bin", "_n"))).alias("_m"))
+    grid = one.select("_b", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.select("bin",
+                       (lo + (F.col("bin") - 1) * width).alias("bin_low"),
+                       (lo + F.col("bin") * width).alias("bin_high"),
+                       F.coalesce(F.col("_m")[F.col("bin")], F.lit(0)).cast("long").alias(count_name),
+                       *[F.col(f"_b.{name}").alias(name) for name, _ in extra])
 
 
 def days_histogram(clean: DataFrame, bins: int = DAYS_HISTOGRAM_BINS) -> DataFrame:
@@ -260,21 +266,22 @@ def enrollment_trend(clean: DataFrame) -> DataFrame:
 def latest_year_size(clean: DataFrame, bins: int = LATEST_SIZE_BINS) -> DataFrame:
     """Size distribution of schools in the latest non-future year.
 
-    The latest year is a scalar subquery, so the whole report is one lazy plan.
+    The latest year is a scalar subquery used once, in the filter; the
+    summary statistics ride along with the histogram bounds, so the sizes
+    are aggregated once for both.
     """
     current = clean.filter(~F.col("is_future_school_year"))
     year = current.agg(F.max("school_year")).scalar()
     sizes = (current.filter(F.col("school_year") == year)
-             .groupBy("school_key").agg(distinct_nonnull("student_key").alias("students")))
-    hist = equal_width_histogram(sizes, "students", bins, "schools")
-    stats = sizes.agg(F.struct(
-        F.avg("students").alias("mean"), F.median("students").cast("double").alias("median"),
-        F.min("students").alias("min"), F.max("students").alias("max"))).scalar()
-    return hist.select(
-        "bin", "bin_low", "bin_high", "schools", year.cast("int").alias("school_year"),
-        stats["mean"].alias("mean_students"), stats["median"].alias("median_students"),
-        stats["min"].alias("min_students"), stats["max"].alias("max_students"),
-    )
+             .groupBy("school_key", "school_year").agg(distinct_nonnull("student_key").alias("students")))
+    stats = [
+        ("school_year", F.max("school_year").cast("int")),
+        ("mean_students", F.avg("students")),
+        ("median_students", F.median("students").cast("double")),
+        ("min_students", F.min("students")),
+        ("max_students", F.max("students")),
+    ]
+    return equal_width_histogram(sizes, "students", bins, "schools", extra=stats)
 
 
 def clean_view_counts(clean: DataFrame) -> DataFrame:
