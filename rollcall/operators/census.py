@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import PRIMARY_TYPE
 from rollcall.functions.columns import pct
+from rollcall.functions.joins import broadcast_if_small
 from rollcall.operators.dedup import latest_by
 
 KINDERGARTEN = "K"
@@ -113,3 +114,22 @@ def school_name_collisions(dim: DataFrame) -> DataFrame:
             .agg(F.count_distinct("school_key").alias("schools"), F.min("school_key").alias("min_key"),
                  F.max("school_key").alias("max_key"))
             .filter(F.col("schools") > 1))
+
+
+def students_by_school_attribute(clean: DataFrame, dim: DataFrame, attribute: str) -> DataFrame:
+    """Distinct students and schools, and records, per value of a school attribute and school year.
+
+    Non-future rows of the clean fact.  Schools missing from the dimension,
+    or with a NULL attribute, form the NULL group.  The dimension has one row
+    per school and is broadcast only behind a bounded size check; the
+    distinct counts shuffle on (value, year, student) and (value, year,
+    school) after map-side combine, so an attribute value holding most rows
+    is still spread over many tasks.
+    """
+    rows = clean.filter(~F.col("is_future_school_year")).select("school_key", "school_year", "student_key")
+    joined = rows.join(broadcast_if_small(dim.select("school_key", attribute)), "school_key", "left")
+    return joined.groupBy(attribute, "school_year").agg(
+        F.count_distinct("student_key").alias("students"),
+        F.count_distinct("school_key").alias("schools"),
+        F.count(F.lit(1)).alias("records"),
+    )

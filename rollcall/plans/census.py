@@ -42,3 +42,15 @@ def entry_grade_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def school_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """School names shared by several keys after trimming and lower-casing."""
     return CE.school_name_collisions(read_school_dim(spark, base_dir))
+
+
+def school_type_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct students, schools and records per school type and school year."""
+    return CE.students_by_school_attribute(clean_fact(spark, base_dir), read_school_dim(spark, base_dir),
+                                           "school_type")
+
+
+def community_area_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct students, schools and records per community area and school year."""
+    return CE.students_by_school_attribute(clean_fact(spark, base_dir), read_school_dim(spark, base_dir),
+                                           "community_area")
