@@ -11,7 +11,7 @@ from rollcall.operators import cohort as CO
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
 from rollcall.plans import features
-from rollcall.sources.sinks import cut_lineage
+from rollcall.sources.sinks import cut_lineage, has_checkpoint_dir
 from rollcall.sources.tables import read_school_dim
 
 _FITTED: dict = {}
@@ -25,8 +25,11 @@ def _shared(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
     years), small next to the raw fact; materialising them in the shared
     checkpoint folder means each report starts from them instead of
     re-deduplicating the raw fact, and a lost executor does not send the
-    work back to the raw scan.
+    work back to the raw scan.  Without a checkpoint folder the plan stays
+    lazy: the same result, recomputed by each report.
     """
+    if not has_checkpoint_dir(spark):
+        return build(spark, base_dir)
     key = (spark.sparkContext.applicationId, base_dir, name)
     if key not in _SHARED:
         _SHARED[key] = cut_lineage(build(spark, base_dir))

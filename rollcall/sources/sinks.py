@@ -32,6 +32,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 
