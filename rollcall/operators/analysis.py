@@ -18,7 +18,7 @@ from rollcall.config import (
     TRANSFER_RATIO_LIMIT, CONTINUING_CODE, ENTRY_GRADES, CURRENT_YEAR, YOY_ANOMALOUS_PCT, YOY_NOTABLE_PCT,
     ZERO_DAY_WARN_PCT,
 )
-from rollcall.functions.columns import count_where, flag, grade_class, grade_ordinal, pct, ratio, size_band
+from rollcall.functions.columns import count_where, flag, grade_class, grade_ordinal, grade_with_ordinal, pct, ratio, size_band
 
 
 
@@ -351,3 +351,34 @@ def approx_median_days_by_year(clean: DataFrame, accuracy: int = 10000) -> DataF
     return (clean.filter(F.col("enrollment_days").isNotNull()).groupBy("school_year")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("enrollment_days", 0.5, accuracy).cast("int").alias("approx_median")))
+
+
+def grade_retention(clean: DataFrame) -> DataFrame:
+    """Students of each school year and grade by their grade the next year.
+
+    A student's grade in a year is the highest ordered grade among their
+    non-future records of that year.  Per year and grade: students, those
+    with a graded record the next year, and of those the retained (same
+    grade), promoted (higher) and demoted (lower), with the retained share.
+
+    One aggregation to (student, year) rows, bounded by the school years a
+    student spans, then a range window per student looks up the next year:
+    no self-join, and no student's history grows with the table.
+    """
+    graded = (clean.filter(~F.col("is_future_school_year"))
+              .select("student_key", "school_year", grade_ordinal("entry_grade_level").alias("_ord"))
+              .filter(F.col("_ord").isNotNull() & F.col("student_key").isNotNull()
+                      & F.col("school_year").isNotNull()))
+    per_year = graded.groupBy("student_key", "school_year").agg(F.max("_ord").alias("_ord"))
+    nxt = Window.partitionBy("student_key").orderBy("school_year").rangeBetween(1, 1)
+    rows = per_year.withColumn("_next", F.max("_ord").over(nxt))
+    out = rows.groupBy("school_year", "_ord").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count("_next").alias("with_next_year"),
+        F.count_if(F.col("_next") == F.col("_ord")).alias("retained"),
+        F.count_if(F.col("_next") > F.col("_ord")).alias("promoted"),
+        F.count_if(F.col("_next") < F.col("_ord")).alias("demoted"),
+    )
+    return out.select("school_year", grade_with_ordinal("_ord").alias("grade"), F.col("_ord").alias("grade_numeric"),
+                      "students", "with_next_year", "retained", "promoted", "demoted",
+                      pct("retained", "with_next_year").alias("retained_pct"))

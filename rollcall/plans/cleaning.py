@@ -57,6 +57,7 @@ entry_code_by_year = _over_clean(A.entry_code_by_year)
 current_breakdown = _over_clean(A.current_breakdown)
 current_by_year = _over_clean(A.current_by_year)
 student_mobility = _over_clean(A.student_mobility)
+grade_retention = _over_clean(A.grade_retention)
 overview = _over_clean(A.overview)
 enrollment_trend = _over_clean(A.enrollment_trend)
 latest_year_size = _over_clean(A.latest_year_size)
