@@ -84,21 +84,25 @@ def grade_transition_topk(clean: DataFrame, k: int = 20) -> DataFrame:
 def grade_year_matrix(clean: DataFrame, last_n: int | None = None) -> DataFrame:
     """Dense grade x year grid of distinct students (0 where a cell is empty).
 
-    The year axis is a small sorted set (one entry per school year) computed
-    as a scalar subquery and exploded onto the ordered grades; the cells come
-    from one aggregation joined onto that grid.
+    One aggregation of the clean fact by (grade label, year) feeds all three
+    parts: the cells (ordered grades, known years), the grade axis (ordered
+    grades) and the year axis (every year, any grade).  The axes are small:
+    the year axis is a sorted set, one entry per school year, computed as a
+    scalar subquery and exploded onto the ordered grades.
     """
-    rows = clean.withColumn("grade_ord", grade_ordinal("entry_grade_level"))
-    cells = (rows.filter(F.col("grade_ord").isNotNull() & F.col("school_year").isNotNull())
-             .groupBy("entry_grade_level", "grade_ord", "school_year")
-             .agg(distinct_nonnull("student_key").alias("students")))
+    groups = (clean.groupBy("entry_grade_level", "school_year")
+              .agg(distinct_nonnull("student_key").alias("students"))
+              .withColumn("grade_ord", grade_ordinal("entry_grade_level")))
+    ordered = groups.filter(F.col("grade_ord").isNotNull())
+    cells = ordered.filter(F.col("school_year").isNotNull())
     years = F.sort_array(F.collect_set("school_year"), asc=False)
     if last_n is not None:
         years = F.slice(years, 1, last_n)
-    year_axis = clean.agg(years.alias("years")).select("years").scalar()
-    grades = rows.filter(F.col("grade_ord").isNotNull()).select("entry_grade_level", "grade_ord").distinct()
+    year_axis = groups.agg(years.alias("years")).select("years").scalar()
+    grades = ordered.select("entry_grade_level", "grade_ord").distinct()
     grid = grades.select("entry_grade_level", "grade_ord", F.explode(year_axis).alias("school_year"))
-    out = grid.join(cells, ["entry_grade_level", "grade_ord", "school_year"], "left")
+    out = grid.join(cells.select("entry_grade_level", "grade_ord", "school_year", "students"),
+                    ["entry_grade_level", "grade_ord", "school_year"], "left")
     return out.select("entry_grade_level", "grade_ord", "school_year",
                       F.coalesce("students", F.lit(0)).cast("long").alias("students"))
 
