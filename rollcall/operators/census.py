@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rollcall.config import PRIMARY_TYPE
 from rollcall.functions.columns import pct
-from rollcall.functions.joins import broadcast_if_small
 from rollcall.operators.dedup import latest_by
 
 KINDERGARTEN = "K"
@@ -67,16 +66,12 @@ def births_latest(births: DataFrame) -> DataFrame:
 
 
 def kindergarten_birth_ratio(snapshot: DataFrame, births: DataFrame) -> DataFrame:
-    """Kindergarten count-day students per city birth six years earlier.
-
-    The birth table has one row per calendar year, a size fixed by the
-    calendar, so it is broadcast.
-    """
+    """Kindergarten count-day students per city birth six years earlier."""
     k = (snapshot.filter(F.col("grade_level") == KINDERGARTEN).groupBy("school_year")
          .agg(F.count_distinct("student_key").alias("k_students"))
          .withColumn("birth_year", F.col("school_year") - BIRTH_TO_KINDERGARTEN_YEARS))
     b = births_latest(births).select("birth_year", "births")
-    out = k.join(F.broadcast(b), "birth_year", "left")
+    out = k.join(b, "birth_year", "left")
     return out.select("school_year", "k_students", "birth_year", "births",
                       F.try_divide(F.col("k_students").cast("double"), F.col("births")).alias("ratio"))
 
@@ -101,7 +96,7 @@ def entry_grade_forecast(snapshot: DataFrame, births: DataFrame) -> DataFrame:
     b = births_latest(births).select(F.col("birth_year").alias("_by"), F.col("births"))
     target = fit.withColumn("school_year", (F.col("last_year") + 1).cast("int")) \
         .withColumn("_by", F.col("school_year") - BIRTH_TO_KINDERGARTEN_YEARS)
-    out = target.join(F.broadcast(b), "_by", "left")
+    out = target.join(b, "_by", "left")
     line = F.col("mk") + slope * (F.col("births") - F.col("mb"))
     pred = F.coalesce(line, F.col("births") * F.col("mean_ratio"))
     return out.select("school_year", "births", F.greatest(pred, F.lit(0.0)).alias("prediction"))
@@ -120,14 +115,13 @@ def students_by_school_attribute(clean: DataFrame, dim: DataFrame, attribute: st
     """Distinct students and schools, and records, per value of a school attribute and school year.
 
     Non-future rows of the clean fact.  Schools missing from the dimension,
-    or with a NULL attribute, form the NULL group.  The dimension has one row
-    per school and is broadcast only behind a bounded size check; the
+    or with a NULL attribute, form the NULL group.  The
     distinct counts shuffle on (value, year, student) and (value, year,
     school) after map-side combine, so an attribute value holding most rows
     is still spread over many tasks.
     """
     rows = clean.filter(~F.col("is_future_school_year")).select("school_key", "school_year", "student_key")
-    joined = rows.join(broadcast_if_small(dim.select("school_key", attribute)), "school_key", "left")
+    joined = rows.join(dim.select("school_key", attribute), "school_key", "left")
     return joined.groupBy(attribute, "school_year").agg(
         F.count_distinct("student_key").alias("students"),
         F.count_distinct("school_key").alias("schools"),

@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import ModelParams
-from rollcall.functions.joins import broadcast_if_small
 from rollcall.operators import cohort as CO
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
 from rollcall.plans import features
-from rollcall.sources.sinks import cut_lineage, has_checkpoint_dir
-from rollcall.sources.tables import read_school_dim
+from rollcall.sources.sinks import cut_lineage
+from rollcall.sources.tables import read_school_dim, table_version
 
 _FITTED: dict = {}
 _SHARED: dict = {}
 
 
+def _inputs(spark: SparkSession, base_dir: str) -> tuple:
+    return base_dir, *(table_version(spark, base_dir, t) for t in ("enrollment_raw", "school_dim"))
+
+
 def _shared(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    """An intermediate several reports read, checkpointed once per application.
+    """An intermediate several reports read, checkpointed once for each state of the tables.
 
     The panel and the training frame are aggregates (schools x grades x
     years), small next to the raw fact; materialising them in the shared
     checkpoint folder means each report starts from them instead of
     re-deduplicating the raw fact, and a lost executor does not send the
-    work back to the raw scan.  Without a checkpoint folder the plan stays
-    lazy: the same result, recomputed by each report.
+    work back to the raw scan.  The key holds the tables' files and their
+    times, so reports follow when a table is rewritten.
     """
-    if not has_checkpoint_dir(spark):
-        return build(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, name)
+    key = (spark.sparkContext.applicationId, _inputs(spark, base_dir), name)
     if key not in _SHARED:
         _SHARED[key] = cut_lineage(build(spark, base_dir))
     return _SHARED[key]
@@ -52,8 +53,8 @@ def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, base_dir: str, params: ModelParams = ModelParams()) -> M.FittedModel:
-    """The enrollment model for a dataset, fitted once per process and reused by every report."""
-    key = (spark.sparkContext.applicationId, base_dir, params)
+    """The enrollment model for a dataset, fitted once for each state of the tables and reused by every report."""
+    key = (spark.sparkContext.applicationId, _inputs(spark, base_dir), params)
     if key not in _FITTED:
         _FITTED[key] = M.fit_model(training_frame(spark, base_dir), params)
     return _FITTED[key]
@@ -172,6 +173,5 @@ def unmatched_school_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def features_with_school(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table with school name, type and community area (NULL when unmatched)."""
     feats = features.feature_table(spark, base_dir).drop("grade_numeric")
-    dim = broadcast_if_small(read_school_dim(spark, base_dir)
-                             .select("school_key", "school_name", "school_type", "community_area"))
+    dim = read_school_dim(spark, base_dir).select("school_key", "school_name", "school_type", "community_area")
     return feats.join(dim, "school_key", "left")

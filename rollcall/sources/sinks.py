@@ -20,23 +20,20 @@ class ReadBackMismatchError(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder and register it.
+    """Return the session's checkpoint folder and register it.
 
     The folder comes from ``spark.checkpoint.dir``; it must be storage every
-    executor can reach.  Nothing is invented when it is unset.
+    executor can reach.  Where the setting is unset, a folder in the SQL
+    warehouse is used, which executors share as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 

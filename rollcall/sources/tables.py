@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.sources.schemas import TABLE_SCHEMAS
 
@@ -45,6 +46,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def table_version(spark: SparkSession, base_dir: str, name: str) -> tuple:
+    """What tells one state of a table from another: its files with their sizes and times."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, name))
+             .select(F.xxhash64("path", "modificationTime", "length").alias("state")))
+    return tuple(files.agg(F.count("state"), F.bit_xor("state")).first())
+
+
 def read_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "enrollment_raw")
 
