@@ -55,10 +55,15 @@ class LanguageModel:
     def __init__(self, counts: dict[str, dict[str, int]]):
         """``counts``: for each language, how often each run of ``ORDER`` letters occurs."""
         self.languages = sorted(counts)
+        self.ceiling = np.full(len(self.languages), np.inf)
+        self.words: dict[str, int] = {}
+        self.scores = np.empty((0, len(self.languages)))
+        self.runs, self.tails = {}, {}
+        if not counts:
+            return
         tables = [self._estimate(counts[x]) for x in self.languages]
         letters = len({g[-1] for t in tables for g in t[0][ORDER]}) + 1
         self.floor = -np.log(letters)
-        self.runs, self.tails = {}, {}
         known: dict[str, np.ndarray] = {}
         for n in range(1, ORDER + 1):
             contexts = sorted({g[:-1] for t in tables for g in t[0][n]})
@@ -70,9 +75,6 @@ class LanguageModel:
             known = now
             self.runs[n] = self._sorted(now, n)
             self.tails[n] = self._sorted(left, n - 1)
-        self.ceiling = np.full(len(self.languages), np.inf)
-        self.words: dict[str, int] = {}
-        self.scores = np.empty((0, len(self.languages)))
 
     @staticmethod
     def _sorted(values: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +140,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Best language, confidence from 0 to 1, and whether the text is accepted as that language."""
+        if not self.languages:
+            return pd.DataFrame({"lang": ["und"] * len(texts), "confidence": 0.0, "accepted": [bool(letter_words(t)) for t in texts]})
         nats, letters = self.cross_entropies(texts)
         best = nats.argmin(axis=1)
         lowest = nats.min(axis=1)
@@ -166,7 +170,8 @@ def _run_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(docs: DataFrame, per_language: int = 2_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` documents a language.
 
-    Rows with NULL in ``lang`` or ``doc_id`` are left out.  The driver gets
+    Rows with NULL in ``lang`` or ``doc_id`` are left out.  With none left the
+    model knows no language and accepts every text with a letter.  The driver gets
     counts of letter runs, whose number the sample bounds.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -178,10 +183,10 @@ def fit(docs: DataFrame, per_language: int = 2_000) -> LanguageModel:
     for r in (sample.where(~kept).select("lang", "text").mapInPandas(_run_counts, "lang string, run string, count long")
               .groupBy("lang", "run").agg(F.sum("count").alias("count")).collect()):
         counts.setdefault(r["lang"], {})[r["run"]] = r["count"]
-    if not counts:
-        raise ValueError("no document with a language and a letter to learn from")
     model = LanguageModel(counts)
     names = model.languages
+    if not names:
+        return model
 
     def entropies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
