@@ -15,9 +15,12 @@ are reduced to their earliest line by partial aggregation, never to pairs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.sources.sinks import checkpoint_dir
 from rollcall.sources.tables import read_table
 
 LEAST_WORDS = 4  # shorter lines, such as headings and brackets, stay
@@ -56,21 +59,45 @@ def _halves() -> Column:
         last = longer - 1 - first
         keys.append(F.xxhash64(F.slice("words", F.lit(1), first), longer, F.lit("first")))
         keys.append(F.xxhash64(F.slice("words", F.col("n") - last + 1, last), longer, F.lit("last")))
-    return F.array(*keys)
+    return F.when(F.col("n") >= LEAST_WORDS_FUZZY, F.array(*keys))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and read them from there."""
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/lines-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _likely_in(lines: DataFrame, some: DataFrame) -> DataFrame:
+    """Leave out most lines whose hash isn't in ``some``, before they are shuffled.
+
+    A bitmap marks the last 24 bits of each hash.  It has 2 MB at most, however
+    many lines there are, so every task gets it whole.
+    """
+    bit = F.col("hash").bitwiseAND(F.lit(2**24 - 1))
+    maps = (some.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0
+    return lines.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "part").where(marked).drop("part", "bits")
 
 
-def near_lines(distinct: DataFrame) -> DataFrame:
+def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines with an earlier line one word away: ``hash, earlier``.
 
-    ``distinct`` holds ``hash, n, words, first`` (a struct that orders lines).
+    ``lines`` are those of :func:`line_hashes`; ``distinct`` holds ``hash``,
+    ``first`` (a struct that orders lines) and ``halves``.
     """
-    long = distinct.where(F.col("n") >= LEAST_WORDS_FUZZY)
-    halves = long.select("hash", F.explode(_halves()).alias("half"))
+    halves = distinct.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    partnered = halves.join(shared, "half", "left_semi").select("hash").distinct()
+    partnered = _stored(halves.join(shared, "half", "left_semi").select("hash").distinct())
+    found = _likely_in(lines.select("hash", "n", "words"), partnered).groupBy("hash").agg(F.first("n").alias("n"), F.first("words").alias("words"))
+    long = _stored(found.join(partnered, "hash", "left_semi").join(distinct.select("hash", "first"), "hash"))
     word = lambda w, i: _mark(w, i)
     zero = F.lit(0).cast("long")
-    sums = long.join(partnered, "hash", "left_semi").select(
+    sums = long.select(
         "hash", "n", "first", "words",
         F.aggregate(F.transform("words", word), zero, _plus).alias("placed"),
         F.aggregate(F.transform("words", lambda w: _mark(w)), zero, _plus).alias("bag"))
@@ -103,10 +130,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     has the same words, or, from ten words on, all but one of them.
     """
     lines = line_hashes(docs)
-    distinct = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("n").alias("n"), F.first("words").alias("words"))
-    near = near_lines(distinct)
+    places = _stored(lines.select("doc_id", "line", "hash", _halves().alias("halves")))
+    distinct = places.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("halves").alias("halves"))
+    near = near_lines(lines, distinct)
     kept = distinct.select("hash", "first").join(near, "hash", "left").select("hash", F.coalesce("earlier", "first").alias("kept"))
-    return (lines.select("doc_id", "line", "hash").join(kept, "hash").where(F.struct("doc_id", "line") != F.col("kept"))
+    return (places.select("doc_id", "line", "hash").join(kept, "hash").where(F.struct("doc_id", "line") != F.col("kept"))
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
 
 
