@@ -56,10 +56,14 @@ def resemblance(a: Column, b: Column, size: int = SIZE) -> Column:
 
 
 def containment(a: Column, b: Column, size: int = SIZE) -> Column:
-    """Estimated share of the first text's shingles that the second one has; 1 if the first has none."""
+    """Estimated share of the first text's shingles that the second one has; 1 if the first has none.
+
+    NULL if the first text is so much shorter that the sketches can't tell.
+    """
     end = F.least(*[F.when(F.size(x) >= size, F.array_max(x)).otherwise(F.lit(2**63 - 1)) for x in (a, b)])
     shared = F.size(F.filter(F.array_intersect(a, b), lambda h: h <= end))
-    return F.coalesce(F.try_divide(shared.cast("double"), F.size(F.filter(a, lambda h: h <= end))), F.lit(1.0))
+    share = F.try_divide(shared.cast("double"), F.size(F.filter(a, lambda h: h <= end)))
+    return F.when(F.size(a) == 0, 1.0).otherwise(share)
 
 
 def distinct_shingles(sketch: Column, size: int = SIZE) -> Column:
