@@ -50,7 +50,7 @@ def test_token_columns_round_trip(docs, empty):
 
 
 def shingles(text, n):
-    words = (text or "").lower().split()
+    words = (text or "").lower().encode().split()
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
