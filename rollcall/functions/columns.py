@@ -18,7 +18,7 @@ def col(c) -> Column:
 
 def pct(part, whole, places: int = 2) -> Column:
     """``part / whole * 100`` rounded half-up; NULL when ``whole`` is 0 or NULL."""
-    return F.round(F.try_divide(col(part).cast("double"), col(whole)) * 100.0, places)
+    return F.round(F.try_divide(col(part) * F.lit(100.0), col(whole)), places)
 
 
 def ratio(num, den, places: int | None = None) -> Column:
@@ -74,14 +74,19 @@ def size_band(c) -> Column:
     return expr.when(x > SIZE_BAND_EDGES[-1], SIZE_BAND_LABELS[-1])
 
 
+def utc(c) -> Column:
+    """A timestamp's date and time in UTC, whatever the session's time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(c).cast("timestamp_ntz"))
+
+
 def sentinel_to_null(c, sentinel_year: int) -> Column:
     """NULL where a timestamp lies in the sentinel year (year 9999 = still open)."""
     x = col(c)
-    return F.when(F.year(x) == sentinel_year, F.lit(None).cast("timestamp")).otherwise(x)
+    return F.when(F.year(utc(x)) == sentinel_year, F.lit(None).cast("timestamp")).otherwise(x)
 
 
 def is_sentinel(c, sentinel_year: int) -> Column:
-    return flag(F.year(col(c)) == sentinel_year)
+    return flag(F.year(utc(c)) == sentinel_year)
 
 
 def year_to_int(c) -> Column:

@@ -18,7 +18,7 @@ from rollcall.config import (
     TRANSFER_RATIO_LIMIT, CONTINUING_CODE, ENTRY_GRADES, CURRENT_YEAR, YOY_ANOMALOUS_PCT, YOY_NOTABLE_PCT,
     ZERO_DAY_WARN_PCT,
 )
-from rollcall.functions.columns import count_where, flag, grade_class, grade_ordinal, grade_with_ordinal, pct, ratio, size_band
+from rollcall.functions.columns import count_where, flag, grade_class, grade_ordinal, grade_with_ordinal, pct, ratio, size_band, utc
 
 
 
@@ -137,7 +137,7 @@ def active_schools_by_year(clean: DataFrame) -> DataFrame:
 
 
 def entry_months(clean: DataFrame) -> DataFrame:
-    d = F.col("source_enrollment_entry_date")
+    d = utc("source_enrollment_entry_date")
     return (clean.groupBy(F.year(d).alias("entry_year"), F.month(d).alias("entry_month"))
             .agg(F.count(F.lit(1)).alias("enrollments")))
 
@@ -162,7 +162,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, count_na
     lo, hi = F.col("_b.lo"), F.col("_b.hi")
     width = (hi - lo) / bins
     x = F.col("_v")
-    idx = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((x - lo) / width).cast("int") + 1, F.lit(bins)))
+    idx = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((x - lo) * bins / (hi - lo)).cast("int") + 1, F.lit(bins)))
     per_bin = (values.select(v.alias("_v"), bounds.alias("_b")).filter(x.isNotNull())
                .groupBy("_b", idx.alias("bin")).agg(F.count(F.lit(1)).alias("_n")))
     one = per_bin.groupBy("_b").agg(F.map_from_entries(F.collect_list(F.struct("bin", "_n"))).alias("_m"))
@@ -181,8 +181,8 @@ def days_histogram(clean: DataFrame, bins: int = DAYS_HISTOGRAM_BINS) -> DataFra
 
 def annual_window_topk(clean: DataFrame, k: int = 15) -> DataFrame:
     counts = clean.groupBy(
-        F.date_format("enrollment_annualized_start_date", "yyyy-MM-dd").alias("start_date"),
-        F.date_format("enrollment_annualized_exit_date", "yyyy-MM-dd").alias("end_date"),
+        F.date_format(utc("enrollment_annualized_start_date"), "yyyy-MM-dd").alias("start_date"),
+        F.date_format(utc("enrollment_annualized_exit_date"), "yyyy-MM-dd").alias("end_date"),
     ).agg(F.count(F.lit(1)).alias("record_count"))
     out = top_k(counts, k, [F.desc("record_count"), F.asc_nulls_first("start_date"), F.asc_nulls_first("end_date")])
     return out.select("rank", "start_date", "end_date", "record_count")
@@ -343,10 +343,13 @@ def headcount_dedup(clean: DataFrame) -> DataFrame:
                       F.col("_w.e").alias("source_enrollment_entry_date"))
 
 
-def approx_students_by_school_year(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ distinct students per school and year (exact record counts)."""
+def approx_students_by_school_year(clean: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct students per school and year by a HyperLogLog sketch of 2^precision cells.
+
+    Small counts and the records are exact.
+    """
     return clean.groupBy("school_key", "school_year").agg(
-        F.approx_count_distinct("student_key", rsd).alias("approx_students"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_key", F.lit(precision))).alias("approx_students"),
         F.count(F.lit(1)).alias("records"))
 
 

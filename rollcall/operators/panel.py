@@ -169,6 +169,6 @@ def feature_fill(features: DataFrame, ok_pct: float = 80.0) -> DataFrame:
     cols = ("same_grade_last_year", "same_grade_2yr_ago", "feeder_grade_last_year", "school_total_enrollment")
     t = features.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in cols])
     arr = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                             F.round(F.try_divide(F.col(c).cast("double"), F.col("_rows")) * 100.0, 2).alias("fill_pct"))
+                             F.round(F.try_divide(F.col(c) * F.lit(100.0), F.col("_rows")), 2).alias("fill_pct"))
                     for c in cols])
     return t.select(F.inline(arr)).withColumn("ok", F.col("fill_pct") > ok_pct)

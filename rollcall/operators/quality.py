@@ -14,7 +14,7 @@ from rollcall.config import (
     CURRENT_YEAR, META_COLUMN_PATTERNS, PRIMARY_TYPE, SENTINEL_YEAR, SPARSE_FILL_THRESHOLD,
     YOY_ANOMALOUS_PCT, YOY_NOTABLE_PCT, ZERO_DAY_WARN_PCT,
 )
-from rollcall.functions.columns import count_where, flag, pct, year_to_int
+from rollcall.functions.columns import count_where, flag, pct, utc, year_to_int
 from rollcall.operators.analysis import mobile_pairs, top_k
 
 KEY = "enrollment_annualized_key"
@@ -131,7 +131,7 @@ def school_year_cast_check(df: DataFrame) -> DataFrame:
 def sentinel_counts(df: DataFrame, columns=("source_enrollment_exit_date", "enrollment_annualized_exit_date"),
                     sentinel_year: int = SENTINEL_YEAR) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [count_where(F.year(c) == sentinel_year).alias(f"s{i}") for i, c in enumerate(columns)]
+    aggs += [count_where(F.year(utc(c)) == sentinel_year).alias(f"s{i}") for i, c in enumerate(columns)]
     t = df.agg(*aggs)
     return _unpivot(t, [F.struct(F.lit(c).alias("column_name"), F.col(f"s{i}").alias("sentinel_rows"),
                                  pct(f"s{i}", "_rows").alias("pct")) for i, c in enumerate(columns)])
@@ -287,7 +287,7 @@ def quality_report(raw: DataFrame, current_year: int = CURRENT_YEAR,
     t = wide.select("*", distinct.alias("_d"), mobile.alias("_mobile"))
     # Columns whose fill % (2 places) is below the threshold, as one expression.
     sparse = F.expr(" + ".join(
-        f"CAST(round(try_divide(CAST(_f{i} AS DOUBLE), raw_rows) * 100.0, 2) < {float(threshold)} AS INT)"
+        f"CAST(round(try_divide(_f{i} * 100.0D, raw_rows), 2) < {float(threshold)} AS INT)"
         for i in range(len(raw.columns))))
     metrics = [
         ("total_records", F.col("total_records")),
