@@ -21,12 +21,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.operators import feed as FD
 from rollcall.sources.schemas import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from rollcall.sources.sinks import checkpoint_dir
 
 EPOCH = "epoch"
+HEADCOUNT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("school_key", "students", "records", EPOCH)])
 
 
 def _epoch_log_writer(path: str):
@@ -90,7 +92,6 @@ def start_current_state(spark: SparkSession, snapshot_path: str, feed_path: str,
 
 
 def _winner_schema():
-    from pyspark.sql import types as T
     fields = list(RAW_SCHEMA.fields) + [T.StructField(FD.ARRIVAL, T.LongType()),
                                          T.StructField(FD.OP, T.StringType()),
                                          T.StructField(EPOCH, T.LongType())]
@@ -118,21 +119,33 @@ def start_batch_counts(spark: SparkSession, feed_path: str, out_dir: str,
 
 
 def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("change_op", T.StringType()),
                            T.StructField("changes", T.LongType()), T.StructField("first_load_ts", T.TimestampType()),
                            T.StructField("last_load_ts", T.TimestampType()), T.StructField(EPOCH, T.LongType())])
     return read_epoch_log(spark, os.path.join(out_dir, "counts_log"), ["batch_id", "change_op"], schema)
 
 
+def _counted_schema():
+    """The columns of the state log that a headcount needs."""
+    needed = {FD.KEY, "school_key", "school_year", "student_key", "sys_delete_status", FD.OP, EPOCH}
+    return T.StructType([f for f in _winner_schema() if f.name in needed])
+
+
+def _matching(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Rows whose column ``name`` has a value (or NULL) that ``keys`` has too."""
+    wanted = keys.select(F.col(name).alias("_wanted"))
+    return rows.join(wanted, F.col(name).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def start_current_year_headcount(spark: SparkSession, snapshot_path: str, feed_path: str, out_dir: str,
                                  year: int = 2026, max_files_per_trigger: int | None = None,
                                  available_now: bool = True):
     """Keep the current state and, after every micro-batch, the headcount of ``year`` per school.
 
-    The headcount is recomputed from the current state after each batch, so
-    updates and deletes retract earlier counts; each epoch's counts are kept
-    under ``headcount/epoch=<n>``.
+    A batch recounts the schools that any version of its records names, so
+    updates and deletes retract earlier counts and a moved record is taken
+    from its old school.  The counts go to ``headcount/epoch=<n>``; a school
+    that has no record left gets a count of zero there.
     """
     state_dir = os.path.join(out_dir, "state_log")
     snap = _stream(spark, snapshot_path, RAW_SCHEMA, max_files_per_trigger)
@@ -143,8 +156,15 @@ def start_current_year_headcount(spark: SparkSession, snapshot_path: str, feed_p
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         log_state(batch, epoch_id)
         session = batch.sparkSession
-        state = read_current_state(session, out_dir)
-        counts = FD.current_year_headcount(state, year)
+        log = session.read.schema(_counted_schema()).parquet(state_dir)
+        versions = _matching(log, log.filter(F.col(EPOCH) == epoch_id), FD.KEY)
+        schools = versions.filter(F.col("school_year") == year).select("school_key").distinct()
+        latest = read_epoch_log(session, state_dir, [FD.KEY], _counted_schema())
+        live = latest.filter(~F.coalesce(F.col(FD.OP) == "D", F.lit(False)))
+        counts = FD.current_year_headcount(_matching(live, schools, "school_key"), year)
+        none = schools.select("school_key", F.lit(0).cast("long").alias("students"), F.lit(0).cast("long").alias("records"))
+        counts = counts.unionByName(none).groupBy("school_key").agg(
+            F.max("students").alias("students"), F.max("records").alias("records"))
         counts.write.mode("overwrite").parquet(os.path.join(out_dir, "headcount", f"{EPOCH}={epoch_id}"))
 
     return _run(winners.writeStream.outputMode("update")
@@ -153,10 +173,9 @@ def start_current_year_headcount(spark: SparkSession, snapshot_path: str, feed_p
 
 
 def read_latest_headcount(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Headcount of the latest completed epoch."""
-    log = spark.read.parquet(os.path.join(out_dir, "headcount"))
-    last = log.agg(F.max(EPOCH)).scalar()
-    return log.filter(F.col(EPOCH) == last).select("school_key", "students", "records")
+    """Latest headcount of every school that has a record."""
+    counts = read_epoch_log(spark, os.path.join(out_dir, "headcount"), ["school_key"], HEADCOUNT_SCHEMA)
+    return counts.filter(F.col("records") > 0)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
