@@ -24,31 +24,34 @@ def _unpivot(one_row: DataFrame, structs) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def column_profile(df: DataFrame, approx: bool = False) -> DataFrame:
-    """Type, NULLs, fill % and distinct non-NULL values of every column.
+def column_profile(df: DataFrame, columns=None) -> DataFrame:
+    """Type, NULLs, fill % and distinct non-NULL values of every column, or of those named.
 
-    Exact distinct counts of all columns share one aggregation (Spark expands
-    each row once per column and pre-aggregates map-side); ``approx=True``
-    swaps in HyperLogLog++ sketches for very wide or very large inputs.
+    Each column is grouped on its own, from a scan that reads no other one,
+    so rows are never copied once per column and a value that fills a column
+    is counted before the shuffle.
     """
-    cols = df.columns
-    types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        dist = F.approx_count_distinct(c) if approx else F.count_distinct(F.col(c))
-        aggs.append(dist.alias(f"d{i}"))
-    t = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
-                        F.col(f"n{i}").alias("nulls"),
-                        pct(F.col("_rows") - F.col(f"n{i}"), "_rows").alias("fill_pct"),
-                        F.col(f"d{i}").alias("distinct_values"))
-               for i, c in enumerate(cols)]
-    return _unpivot(t, structs)
-
-
-def sparse_columns(profile: DataFrame, threshold: float = SPARSE_FILL_THRESHOLD) -> DataFrame:
-    return profile.filter(F.col("fill_pct") < threshold)
+    profile = None
+    for c, data_type in df.select(*(df.columns if columns is None else columns)).dtypes:
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        one = values.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+        ).select(F.lit(c).alias("column_name"), F.lit(data_type).alias("data_type"), "nulls",
+                 pct(F.col("rows") - F.col("nulls"), "rows").alias("fill_pct"), "distinct_values")
+        profile = one if profile is None else profile.unionAll(one)
+    return profile
+
+
+def sparse_columns(df: DataFrame, threshold: float = SPARSE_FILL_THRESHOLD) -> DataFrame:
+    """Profile of the columns that are filled in fewer than ``threshold`` % of the rows.
+
+    One pass finds these columns by their fill (one row of counts), and only
+    they have their distinct values counted.
+    """
+    fill = df.agg(*[pct(F.count(F.col(c)), F.count(F.lit(1))).alias(c) for c in df.columns]).first()
+    sparse = [c for c, filled in zip(df.columns, fill) if filled is not None and filled < threshold]
+    return column_profile(df, sparse) if sparse else column_profile(df, df.columns[:1]).limit(0)
 
 
 def key_counts(df: DataFrame, key: str = KEY) -> DataFrame:
@@ -91,22 +94,19 @@ def full_row_duplicates(df: DataFrame) -> DataFrame:
 def near_duplicate_keys(df: DataFrame, key: str = KEY, ts: str = "last_updated_ts") -> DataFrame:
     """Keys with several differing versions once exact copies are dropped.
 
-    Versions per key are counted after one aggregation over all columns; the
-    tie test compares the count of versions at the greatest timestamp, read
-    off a second aggregation per key, so no group is ever sorted.
+    Versions are counted per key and timestamp and then per key, so the count
+    at the greatest timestamp tells a tie without a second scan.  Versions
+    that have no timestamp at all are not tied.
     """
-    versions = df.dropDuplicates()
-    per_key = versions.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
+    per_time = df.dropDuplicates().groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_time.groupBy(key).agg(
+        F.sum("_n").alias("versions"),
         F.min(ts).alias("min_last_updated_ts"),
         F.max(ts).alias("max_last_updated_ts"),
+        F.max(F.struct(ts, "_n")).alias("_latest"),
     ).filter(F.col("versions") > 1)
-    at_max = (versions.join(per_key.select(key, "max_last_updated_ts"), key)
-              .filter(F.col(ts) == F.col("max_last_updated_ts"))
-              .groupBy(key).agg(F.count(F.lit(1)).alias("_at_max")))
-    return (per_key.join(at_max, key, "left")
-            .select(key, "versions", "min_last_updated_ts", "max_last_updated_ts",
-                    F.coalesce(F.col("_at_max") >= 2, F.lit(False)).alias("tied_latest")))
+        .select(key, "versions", "min_last_updated_ts", "max_last_updated_ts",
+                (F.col(f"_latest.{ts}").isNotNull() & (F.col("_latest._n") >= 2)).alias("tied_latest")))
 
 
 def value_share(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:

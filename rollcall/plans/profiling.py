@@ -63,7 +63,7 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sparse_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw columns filled below 50 %."""
-    return Q.sparse_columns(Q.column_profile(read_raw(spark, base_dir)))
+    return Q.sparse_columns(read_raw(spark, base_dir))
 
 
 def pk_check(spark: SparkSession, base_dir: str) -> DataFrame:

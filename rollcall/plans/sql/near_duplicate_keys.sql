@@ -1,8 +1,7 @@
 WITH d AS (SELECT DISTINCT * FROM enrollment_raw),
-k AS (SELECT enrollment_annualized_key, count(*) AS versions, min(last_updated_ts) AS min_last_updated_ts,
-             max(last_updated_ts) AS max_last_updated_ts FROM d GROUP BY 1 HAVING count(*) > 1),
-t AS (SELECT d.enrollment_annualized_key, count(*) AS at_max FROM d JOIN k USING (enrollment_annualized_key)
-      WHERE d.last_updated_ts = k.max_last_updated_ts GROUP BY 1)
-SELECT k.enrollment_annualized_key, versions, min_last_updated_ts, max_last_updated_ts,
-       coalesce(t.at_max >= 2, false) AS tied_latest
-FROM k LEFT JOIN t USING (enrollment_annualized_key)
+r AS (SELECT enrollment_annualized_key, last_updated_ts,
+             max(last_updated_ts) OVER (PARTITION BY enrollment_annualized_key) AS latest_ts FROM d)
+SELECT enrollment_annualized_key, count(*) AS versions, min(last_updated_ts) AS min_last_updated_ts,
+       max(last_updated_ts) AS max_last_updated_ts,
+       count(*) FILTER (last_updated_ts = latest_ts) >= 2 AS tied_latest
+FROM r GROUP BY 1 HAVING count(*) > 1
