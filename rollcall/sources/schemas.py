@@ -75,6 +75,27 @@ CITY_BIRTHS_FIELDS: tuple[tuple[str, T.DataType], ...] = (
     ("status_note", _S),
 )
 
+SCHOOL_HISTORY_FIELDS: tuple[tuple[str, T.DataType], ...] = (
+    ("school_version_key", _B),
+    ("school_key", _B),
+    ("valid_from", _TS),
+    ("valid_to", _TS),
+    ("school_name", _S),
+    ("school_type", _S),
+    ("merged_into_key", _B),
+)
+
+APPLICATION_FIELDS: tuple[tuple[str, T.DataType], ...] = (
+    ("application_id", _B),
+    ("student_key", _B),
+    ("school_year", _I),
+    ("school_key", _B),
+    ("grade_level", _S),
+    ("choice_rank", _I),
+    ("status", _S),
+    ("submitted_ts", _TS),
+)
+
 
 def struct_of(fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -92,4 +113,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "twentieth_day": TWENTIETH_DAY_SCHEMA,
     "school_dim": SCHOOL_DIM_SCHEMA,
     "city_births": CITY_BIRTHS_SCHEMA,
+    "school_history": struct_of(SCHOOL_HISTORY_FIELDS),
+    "applications": struct_of(APPLICATION_FIELDS),
 }

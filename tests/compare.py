@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("enrollment_raw", "enrollment_feed", "twentieth_day", "school_dim", "city_births")
+TABLES = ("enrollment_raw", "enrollment_feed", "twentieth_day", "school_dim", "city_births", "school_history",
+          "applications")
 
 
 def duck(base_dir: str):
