@@ -28,6 +28,7 @@ SURE_LETTERS = 40  # letters that count towards the confidence
 # Nats per letter allowed above the highest calibrated cross-entropy, and nats more for a whole text,
 # which count only in short ones.
 MARGIN, SHORT_MARGIN = 0.5, 60.0
+SAMPLE_PARTS = 16
 CACHED_WORDS = 300_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -174,9 +175,14 @@ def fit(docs: DataFrame, per_language: int = 2_000) -> LanguageModel:
     model knows no language and accepts every text with a letter.  The driver gets
     counts of letter runs, whose number the sample bounds.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    order = (F.xxhash64("doc_id"), "doc_id")
+    # Each part of a language gives its share first, so no task ranks a whole language.
+    first = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
+    picked = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
+              .select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(SAMPLE_PARTS)).alias("part"))
+              .withColumn("in_part", first).where(F.col("in_part") <= -(-per_language // SAMPLE_PARTS))
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+              .where(F.col("place") <= per_language).select("doc_id", "lang", "place"))
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # bounded by per_language
     kept = F.col("place") % CALIBRATION_SHARE == 0
     counts: dict[str, dict[str, int]] = {}
