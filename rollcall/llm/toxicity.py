@@ -142,10 +142,13 @@ def _term_frequencies(term_id: dict[str, int]) -> Remembered:
 
 
 class Classifier:
-    """Scores texts from 0 to 1 by the votes of their nearest examples."""
+    """Scores texts from 0 to 1 by the votes of their nearest examples.
 
-    def __init__(self, index: Index, prior: float, neighbours: int):
-        self.index, self.neighbours, self.curve = index, neighbours, (math.log(prior / (1 - prior)), 0.0)
+    Until it is calibrated on toxic and clean examples, every text scores 0.
+    """
+
+    def __init__(self, index: Index, neighbours: int):
+        self.index, self.neighbours, self.curve = index, neighbours, None
 
     def calibrate(self, examples: list[tuple[int, int, dict[int, int]]]) -> None:
         """Fit the curve from vote to score; an example's own vector has no vote in it."""
@@ -162,8 +165,11 @@ class Classifier:
     def score(self, tf: dict[int, int]) -> tuple[float, list[int]]:
         """Score, and the ids of the nearest examples as evidence."""
         rows, scores = self.index.nearest(tf, self.neighbours) if tf else (np.empty(0, dtype=int), np.empty(0))
+        evidence = self.index.ids[rows].tolist()
+        if self.curve is None:
+            return 0.0, evidence
         x = self.curve[0] + self.curve[1] * self.index.vote(rows, scores)
-        return 1 / (1 + math.exp(-x)), self.index.ids[rows].tolist()
+        return 1 / (1 + math.exp(-x)), evidence
 
 
 def _frequencies(term_id: dict[str, int]):
@@ -188,7 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int =
     ``docs`` (``doc_id, text``) gives the document frequencies, ``labels``
     (``doc_id, toxic``) the examples; rows with NULL in either column of
     ``labels`` are left out.  Only the sparse vectors of the examples reach
-    the driver, and their number is bounded by ``examples``.
+    the driver, and their number is bounded by ``examples``.  Without a toxic
+    and a clean example nothing tells them apart, and every text scores 0.
     """
     picked = hashed_sample(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL"), examples)
     texts = docs.select("doc_id", "text").join(
@@ -201,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int =
     total = max(1, docs.count())
     index = Index(chosen, [1 + math.log((1 + total) / (1 + frequency.get((t, 0), 0))) for t in chosen], rows)
     toxic = sum(label for _, label, _ in rows)
-    model = Classifier(index, (toxic + 0.5) / (len(rows) + 1), neighbours)
+    model = Classifier(index, neighbours)
     if 0 < toxic < len(rows):
         model.calibrate(rows)
     return model

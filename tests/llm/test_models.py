@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollcall.llm import language, neighbours, perplexity, toxicity
 
 WORDS = {"en": "the of and to in is that it was for on are with his they".split(), "de": "der die und den von das mit sich des auf für ist im dem nicht".split()}
@@ -47,6 +48,13 @@ def test_nothing_to_learn_from(corpus):
     assert corpus.select(toxicity.scores(F.col("text"), toxicity.fit(none, none))["score"].alias("score")).where("score IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("known", ["false", "toxic = 0 AND doc_id = 1", "toxic = 1"])
+def test_no_text_is_toxic_without_both_kinds_of_examples(spark, tmp_path, corpus, known):
+    corpus.where(known).select("doc_id", F.col("toxic").cast("int").alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.without_toxic(spark, corpus.select("doc_id", "text"), str(tmp_path))
+    assert kept.count() == corpus.count()
+
+
 def test_toxicity_of_held_out_texts(corpus):
     model = toxicity.fit(corpus, corpus.where("doc_id % 4 != 2"))
     got = corpus.select("doc_id", "toxic", toxicity.scores(F.col("text"), model).alias("found")).where("doc_id % 4 = 2").collect()
