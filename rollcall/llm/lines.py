@@ -1,6 +1,7 @@
 """Line dedup: drop lines that an earlier document, or line, already has, up to one word.
 
-Lines are compared by their words, in lower case.  A deletion variant of a
+Lines are compared by their words, in lower case, and equal ones are found at
+any length, also in scripts without spaces, where a line is one word.  A deletion variant of a
 line is the line without one word.  Two lines of equal length that share a
 variant with the gap at the same place differ in that word alone; a line that
 equals another's variant lacks that word.  So joining equal variants finds
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from rollcall.sources.sinks import checkpoint_dir
 from rollcall.sources.tables import read_table
 
-LEAST_WORDS = 4  # shorter lines, such as headings and brackets, stay
 LEAST_WORDS_FUZZY = 10  # shorter lines are compared exactly
 BITS = 2**62 - 1
 SPACE = r"[ \t-\r]+"
@@ -48,7 +48,7 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     found = lines.select("doc_id", "line", F.array_remove(F.split(F.lower("content"), SPACE), "").alias("found"))
     hashed = found.select("doc_id", "line", F.size("found").alias("n"), F.xxhash64("found").alias("hash"),
                           F.transform("found", lambda w: F.hash(w)).alias("words"))
-    return hashed.where(F.col("n") >= LEAST_WORDS)
+    return hashed.where("n > 0")
 
 
 def _halves() -> Column:
@@ -142,7 +142,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents, all columns, without their repeated lines, and ``dropped_lines``, how many went.
 
     ``doc_id`` must be unique and not NULL; a row with NULL as ``doc_id`` keeps
-    its text.  Short lines stay, so does the rest of the text, byte for byte.
+    its text.  Blank lines stay, so does the rest of the text, byte for byte.
     A NULL text stays NULL; a text whose every line went is empty.
     """
     gone = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set("line").alias("gone_lines"))

@@ -77,10 +77,16 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, empty):
     rows = [(1, base + "\nshort\nthe quick brown fox"), (2, "a b c X e f g h i j k\nshort\nThe quick  brown fox\nnew line here now"),
             (3, "a b c d e f g h i j"), (4, None), (5, ""), (6, "a b c d e f g h j i k"), (7, "b c d e f g h i j k\n\nend"), (8, "one two\none two")]
     got = dict(lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
-    assert got == {1: rows[0][1], 2: "short\nnew line here now", 3: "", 4: None, 5: "", 6: rows[5][1], 7: "\nend", 8: rows[7][1]}
+    assert got == {1: rows[0][1], 2: "new line here now", 3: "", 4: None, 5: "", 6: rows[5][1], 7: "\nend", 8: "one two"}
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go_when_repeated(spark):
+    rows = [(1, "今天天气很好我们一起去公园散步吧\nSee also"), (2, "see also\n \n今天天气很好我们一起去公园散步吧\n今天天气很好\n ")]
+    got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["text"], r["dropped_lines"]) for r in got] == [(rows[0][1], 0), (" \n今天天气很好\n ", 2)]
+
+
 def groups_of(prints: dict[int, int], distance: int) -> dict[int, int]:
     group = {i: i for i in prints}
     for _ in prints:
