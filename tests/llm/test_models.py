@@ -88,18 +88,27 @@ def test_scores_and_counts_of_a_language_model(corpus):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
-def test_seating_gives_probabilities_that_add_up_to_one():
+def test_chances_after_every_word_add_up_to_one(spark):
     rng = np.random.default_rng(2)
-    words = np.sort(rng.integers(0, 2**63, 50).astype(np.uint64))
-    seat = perplexity._seater(1)
-    word, context = np.repeat(words, 3), np.tile([1, 2, 255], 50)
-    row = seat((0,), pd.DataFrame({"words": [word.tobytes()], "contexts": [context.astype(np.uint8).tobytes()],
-                                   "times": [rng.integers(1, 300, 150).astype("<u4").tobytes()]})).iloc[0]
-    totals = perplexity.Totals(np.array(row["totals"]))
-    bucket = perplexity.Bucket(row, totals)
-    for c in (1, 2, 255, 7):
-        known = 10 ** bucket.look_up(words, np.full(50, c))[1]
-        assert known.sum() + totals.unseen[c] == pytest.approx(1)
+    names = [f"w{i}" for i in range(400)]  # more contexts than are sent to all tasks
+    learned = spark.createDataFrame([(i, " ".join(rng.choice(names, 300))) for i in range(20)], "doc_id long, text string")
+    model = perplexity.Model(learned)
+    rows = model.parts.toPandas()
+    parts = perplexity.Parts(rows["key"].to_numpy(), rows["score"].to_numpy(), rows["base"].to_numpy())
+    words = np.array([perplexity.word_hash(w.encode()) for w in [*names, "\n"]], dtype=np.uint64)
+    for before in [*words, np.uint64(7)]:
+        context = perplexity._turned(np.array([before]))
+        rest, alone, pair = (parts.look_up(k)[1][2] for k in (context, words, context ^ words))
+        assert model.unseen * 10 ** rest[0] * (1 + (10 ** (alone + pair)).sum()) == pytest.approx(1)
+
+
+def test_rare_words_tell_what_follows(spark):
+    """Made-up texts in which each of 600 words always has the same next word."""
+    rows = [(i, " ".join(f"a{(i + j) % 600} b{(i + j) % 600}" for j in range(0, 600, 7))) for i in range(60)]
+    rows.append((60, " ".join(f"a{j} b{(j + 1) % 600}" for j in range(0, 600, 7))))
+    got = {r["doc_id"]: r["score"] / r["n_tokens"] for r in perplexity.scored(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 59).collect()}
+    assert got[59] > got[60] + 2
 
 
 def test_neighbours_against_brute_force(spark):
