@@ -26,7 +26,6 @@ from rollcall.sources.tables import read_table
 WINDOW = 2048
 END = 1
 SHARD_BYTES = 6_000_000
-QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 # Words as the vocabulary was built on: contractions, letters, digits, other marks, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -58,15 +57,14 @@ class Index:
         self.ends = np.append(0, np.cumsum(held))
         by_term = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[by_term], weight[by_term]
-        # The terms that say most about each document are its query.
+        # All terms that another document has too are a document's query.
         asked = np.flatnonzero(held[term] > 1)
-        asked = asked[np.lexsort((-weight[asked], doc[asked]))]
         first = np.searchsorted(doc[asked], np.arange(len(docs) + 1))
-        self.query = [term[asked[a:min(b, a + QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:])]
+        self.query = [term[asked[a:b]] for a, b in zip(first[:-1], first[1:])]
         self.unused = np.ones(len(docs), dtype=bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a query term with the seed, the nearest first."""
+        """Unused documents that share a term with the seed, the nearest first."""
         spans = [slice(self.ends[t], self.ends[t + 1]) for t in self.query[seed]]
         if not spans:
             return np.empty(0, dtype=np.int64)

@@ -138,6 +138,14 @@ def test_a_window_holds_the_nearest_documents():
     assert {doc for doc, _, _, window, _ in pieces if window == 0} == {0, 2, 4}
 
 
+def test_neighbours_are_ranked_by_all_shared_terms():
+    seed = np.arange(100, 200, dtype=np.uint32)
+    few, many = np.append(seed[:17], np.arange(300, 383)), np.append(seed[17:], np.arange(400, 417))
+    index = packing.Index([d.astype(np.uint32) for d in (seed, few, many)])
+    index.unused[0] = False
+    assert index.neighbours(0).tolist() == [2, 1]
+
+
 def test_shards_are_even_and_slots_gapless(spark, tmp_path, empty):
     rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 50)) for i in range(3_000)] + [(3_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
