@@ -1,7 +1,8 @@
 """Pack documents into training sequences, like with like.
 
-Documents are dealt into shards of bounded size, and each shard has its own
-BM25 inverted index over token ids.  A window starts with a seed document; the
+Documents are dealt into shards of bounded size by their likeness to topics, which
+are found by k-means on a sample, so related documents meet.  Each shard has its
+own BM25 inverted index over token ids.  A window starts with a seed document; the
 index returns the seed's nearest unused documents, which fill the window, the
 best first.  The best one that no longer fits is cut to close the gap, and its
 rest is the seed of the next window.  So only the last window of a shard has
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import byte_letters, default_vocabulary
+from rollcall.sources.sinks import checkpoint_dir
 from rollcall.sources.tables import read_table
 
 WINDOW = 2048
 END = 1
 SHARD_BYTES = 6_000_000
 K1, B = 1.2, 0.75
+SAMPLE = 16_000  # documents that topics are learned from, at most
+DIMENSIONS = 2_048
+ROUNDS = 8
 # Words as the vocabulary was built on: contractions, letters, digits, other marks, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -115,6 +122,87 @@ def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, i
     return pieces
 
 
+class Topics:
+    """Topics of a corpus: centres of TF-IDF vectors, whose terms are spread over a fixed number of dimensions."""
+
+    def __init__(self, sample: list[np.ndarray], topics: int):
+        terms = [np.unique(d) for d in sample]
+        held = np.bincount(np.concatenate(terms))
+        # A term of one document in the sample links no two of them.
+        self.idf = np.where(held > 1, np.log(len(sample) / np.maximum(held, 1)), 0).astype(np.float32)
+        rng = np.random.default_rng(0)
+        self.dimension, self.sign = rng.integers(0, DIMENSIONS, len(held)), rng.choice([-1.0, 1.0], len(held))
+        vectors = self.vectors(sample)
+        self.centres = vectors[rng.choice(len(sample), min(topics, len(sample)), replace=False)]
+        for _ in range(ROUNDS):
+            nearest = self._nearest(vectors)
+            order = np.argsort(nearest, kind="stable")
+            used, first = np.unique(nearest[order], return_index=True)
+            sums = np.add.reduceat(vectors[order], first)
+            self.centres[used] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+    def vectors(self, docs: list[np.ndarray]) -> np.ndarray:
+        """A vector of length 1 for each document, or 0 if it has no known term."""
+        out = np.zeros((len(docs), DIMENSIONS), dtype=np.float32)
+        for row, doc in zip(out, docs):
+            terms, times = np.unique(doc[doc < len(self.idf)], return_counts=True)
+            row += np.bincount(self.dimension[terms], self.sign[terms] * self.idf[terms] * (1 + np.log(times)), DIMENSIONS)
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+    def _nearest(self, vectors: np.ndarray) -> np.ndarray:
+        return np.concatenate([(vectors[a:a + 1_000] @ self.centres.T).argmax(axis=1) for a in range(0, len(vectors), 1_000)])
+
+    def nearest(self, docs: list[np.ndarray]) -> np.ndarray:
+        """The topic of each document."""
+        return self._nearest(self.vectors(docs))
+
+
+def _encoded(vocabulary: str, topics: Topics | None):
+    """A task function: token ids and topic of each text."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding, end = tokenizer(vocabulary), np.array([END], dtype=np.uint32)
+        for rows in batches:
+            for a in range(0, len(rows), 1_000):
+                part = rows.iloc[a:a + 1_000]
+                ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end).astype("<u4") for t in part["text"]]
+                yield pd.DataFrame({"topic": topics.nearest(ids) if topics else 0, "doc_id": part["doc_id"].to_numpy(), "ids": [d.tobytes() for d in ids]})
+
+    return encode
+
+
+ENCODED = "topic int, doc_id long, ids binary"
+
+
+def dealt(docs: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Deal documents (``doc_id, text``, no NULL text) into shards: ``shard, doc_id, ids``.
+
+    Documents of one topic share a shard.  A topic that is larger than a shard
+    gets several, and its documents are dealt to these by hash.
+    """
+    spark = docs.sparkSession
+    size, count = docs.agg(F.sum(F.octet_length("text").cast("long")), F.count("*")).first()
+    shards, topics = max(1, math.ceil((size or 0) / shard_bytes)), None
+    if shards > 1:
+        wanted = min(SAMPLE, 20 * shards)
+        some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)) < wanted) if wanted < count else docs
+        sample = [np.frombuffer(r["ids"], dtype="<u4") for r in some.mapInPandas(_encoded(vocabulary, None), ENCODED).select("ids").limit(2 * SAMPLE).collect()]
+        topics = Topics(sample, min(shards, SAMPLE // 4)) if sample else None
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    docs.mapInPandas(_encoded(vocabulary, topics), ENCODED).write.parquet(path)
+    encoded = spark.read.schema(ENCODED).parquet(path)
+    # Shards hold equal numbers of tokens, as far as topics allow.
+    sizes = {r["topic"]: r["size"] for r in encoded.groupBy("topic").agg(F.sum(F.octet_length("ids").cast("long")).alias("size")).collect()}
+    most = max(1, math.ceil(sum(sizes.values()) / shards))
+    parts, first = [], 0
+    for topic, held in sorted(sizes.items()):
+        parts.append((topic, first, math.ceil(held / most)))
+        first += parts[-1][2]
+    places = spark.createDataFrame(parts, "topic int, first long, parts long")
+    return encoded.join(F.broadcast(places), "topic").select(  # a row for each topic
+        (F.col("first") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("parts"))).alias("shard"), "doc_id", "ids")
+
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary, sequence_id long, offset long"
 
 
@@ -127,13 +215,10 @@ def packed(docs: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES) ->
     an empty table gives no rows.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards = max(1, math.ceil(size / shard_bytes))
 
     def of(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "text"])
-        encoding, end = tokenizer(vocabulary), np.array([END], dtype=np.uint32)
-        ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end).astype("<u4") for t in rows["text"]]
+        rows = rows.sort_values(["doc_id", "ids"])
+        ids = [np.frombuffer(d, dtype="<u4") for d in rows["ids"]]
         names, found = rows["doc_id"].to_numpy(), pack(ids)
         doc, start, length, number, offset = map(np.array, zip(*found))
         return pd.DataFrame({
@@ -141,8 +226,7 @@ def packed(docs: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES) ->
             "token_ids": [ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, length)],
             "sequence_id": (key[0] << 32) + number, "offset": offset})
 
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard")
-    return docs.select(shard, "doc_id", "text").groupBy("shard").applyInPandas(of, PIECES)
+    return dealt(docs, vocabulary, shard_bytes).groupBy("shard").applyInPandas(of, PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -138,6 +138,15 @@ def test_a_window_holds_the_nearest_documents():
     assert {doc for doc, _, _, window, _ in pieces if window == 0} == {0, 2, 4}
 
 
+def test_related_documents_share_a_shard(spark):
+    """Made-up texts on 10 subjects with 40 words each."""
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(f"{chr(97 + i % 10) * 3}{w}" for w in rng.integers(0, 40, 60))) for i in range(400)]
+    got = packing.dealt(spark.createDataFrame(rows, "doc_id long, text string"), bpe.default_vocabulary(), 14_000).toPandas()
+    alike = got.groupby(got["doc_id"] % 10)["shard"].agg(lambda s: s.value_counts(normalize=True).pow(2).sum())
+    assert len(got) == 400 and got["shard"].nunique() >= 8 and alike.mean() > 0.4
+
+
 def test_neighbours_are_ranked_by_all_shared_terms():
     seed = np.arange(100, 200, dtype=np.uint32)
     few, many = np.append(seed[:17], np.arange(300, 383)), np.append(seed[17:], np.arange(400, 417))
