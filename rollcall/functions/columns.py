@@ -48,6 +48,11 @@ def grade_ordinal(c) -> Column:
     return F.create_map(*pairs)[col(c)]
 
 
+def plain_grade(c) -> Column:
+    """A grade label without the case, surrounding space and leading zeros that it was entered with."""
+    return F.regexp_replace(F.upper(F.trim(col(c))), "^0+", "")
+
+
 def grade_with_ordinal(ordinal) -> Column:
     """Grade label for an ordinal; the inverse of :func:`grade_ordinal`."""
     pairs = []

@@ -307,22 +307,6 @@ def clean_view_counts(clean: DataFrame) -> DataFrame:
     return t.select(F.inline(arr))
 
 
-def training_view(clean: DataFrame) -> DataFrame:
-    return clean.filter(~F.col("is_future_school_year"))
-
-
-def actual_headcount_view(clean: DataFrame) -> DataFrame:
-    return clean.filter(~F.col("is_future_school_year") & ~F.col("is_zero_day_enrollment"))
-
-
-def entry_grade_view(clean: DataFrame) -> DataFrame:
-    return clean.filter(F.col("is_entry_grade"))
-
-
-def current_view(clean: DataFrame) -> DataFrame:
-    return clean.filter(F.col("is_currently_enrolled"))
-
-
 def headcount_dedup(clean: DataFrame) -> DataFrame:
     """One record per (student, school, year): primary first, then current, latest entry, greatest key.
 

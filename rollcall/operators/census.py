@@ -81,7 +81,7 @@ def entry_grade_forecast(snapshot: DataFrame, births: DataFrame) -> DataFrame:
 
     A least-squares line k_students ~ births is fitted over the years with a
     birth count (one aggregation: covariance and variance), and applied to the
-    births of the forecast year's cohort; the estimate is floored at 0.  With a
+    births of the forecast year's cohort; the estimate is floored at 0, and NULL without such births.  With a
     single fitted year the line degenerates to that year's ratio.
     """
     hist = kindergarten_birth_ratio(snapshot, births).filter(F.col("births").isNotNull())
@@ -99,7 +99,7 @@ def entry_grade_forecast(snapshot: DataFrame, births: DataFrame) -> DataFrame:
     out = target.join(b, "_by", "left")
     line = F.col("mk") + slope * (F.col("births") - F.col("mb"))
     pred = F.coalesce(line, F.col("births") * F.col("mean_ratio"))
-    return out.select("school_year", "births", F.greatest(pred, F.lit(0.0)).alias("prediction"))
+    return out.select("school_year", "births", F.when(pred.isNotNull(), F.greatest(pred, F.lit(0.0))).alias("prediction"))
 
 
 def school_name_collisions(dim: DataFrame) -> DataFrame:

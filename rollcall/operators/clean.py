@@ -20,13 +20,11 @@ gating checks come from single aggregations over the deduplicated frame.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import CleanParams, CURRENT_YES
-from rollcall.functions.columns import count_where, flag, is_sentinel, pct, sentinel_to_null, year_to_int
+from rollcall.functions.columns import count_where, flag, is_sentinel, pct, sentinel_to_null, utc, year_to_int
 from rollcall.operators.dedup import RAW_ROWS, VERSIONS, latest_versions
 from rollcall.sources.schemas import RAW_COLUMNS
 from rollcall.sources.tables import require_columns
@@ -80,8 +78,8 @@ def drop_invalid_ranges(df: DataFrame) -> DataFrame:
 
 def add_flags(df: DataFrame, params: CleanParams = CleanParams()) -> DataFrame:
     """Boolean flags and the open-ended, capped duration in days."""
-    entry_day = F.to_date(ENTRY)
-    end_day = F.coalesce(F.to_date(EXIT), F.lit(params.as_of))
+    entry_day = F.to_date(utc(ENTRY))
+    end_day = F.coalesce(F.to_date(utc(EXIT)), F.lit(params.as_of))
     duration = F.datediff(end_day, entry_day)
     return df.withColumns({
         "is_future_school_year": flag(F.col("school_year") > params.current_year),
@@ -206,13 +204,3 @@ def quality_checks(clean: DataFrame, params: CleanParams = CleanParams()) -> Dat
             "still present: " + (", ".join(sparse_left) if sparse_left else "none")),
     )
     return t.select(F.inline(rows))
-
-
-@dataclass
-class CleanRun:
-    """Result of the gated clean job."""
-
-    rows_written: int
-    path: str
-    checks: list
-    audit: list

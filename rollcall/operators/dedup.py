@@ -18,11 +18,6 @@ RAW_ROWS = "_raw_rows"
 VERSIONS = "_versions"
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (NULL equals NULL)."""
-    return df.dropDuplicates()
-
-
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
               count_columns: bool = False) -> DataFrame:
     """Keep per ``key`` the row that is greatest by ``order``, then by every other column.

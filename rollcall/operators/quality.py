@@ -141,7 +141,7 @@ def invalid_date_ranges(df: DataFrame) -> DataFrame:
     e, x = F.col("source_enrollment_entry_date"), F.col("source_enrollment_exit_date")
     return (df.filter(e.isNotNull() & x.isNotNull() & (e > x))
             .select(KEY, "student_key", "school_key", "school_year", e.alias("source_enrollment_entry_date"),
-                    x.alias("source_enrollment_exit_date"), F.datediff(e, x).alias("gap_days")))
+                    x.alias("source_enrollment_exit_date"), F.datediff(utc(e), utc(x)).alias("gap_days")))
 
 
 def date_order_summary(df: DataFrame) -> DataFrame:
@@ -226,12 +226,13 @@ def category_check(clean: DataFrame, column: str = "enrollment_type", expected:
             .withColumn("expected", F.coalesce(F.col(column) == expected, F.lit(False))))
 
 
-def meta_cardinality(df: DataFrame, patterns=META_COLUMN_PATTERNS, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct counts of columns whose names look like load metadata."""
+def meta_cardinality(df: DataFrame, patterns=META_COLUMN_PATTERNS, precision: int = 14) -> DataFrame:
+    """Approximate distinct counts of columns whose names look like load metadata; small counts are exact."""
     cols = [c for c in df.columns if any(p.lower() in c.lower() for p in patterns)]
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, approx_distinct bigint")
-    t = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(cols)])
+    hashed = lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c))
+    t = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(hashed(c), F.lit(precision))).alias(f"a{i}") for i, c in enumerate(cols)])
     return _unpivot(t, [F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("approx_distinct"))
                         for i, c in enumerate(cols)])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import flag, grade_ordinal, ratio
+from rollcall.functions.columns import flag, grade_ordinal, plain_grade, ratio
 from rollcall.sources.sinks import cut_lineage
 
 APPLICATION_GRADES = ("K", "9")
@@ -107,9 +107,8 @@ def application_yield(applications: DataFrame, snapshot: DataFrame) -> DataFrame
     Only the latest of several applications of a student to the same school,
     grade and year counts.  Years without a count day have no attendance yet.
     """
-    grade = F.regexp_replace(F.upper(F.trim("grade_level")), "^0+", "")
     target = ("school_key", "grade", "school_year")
-    latest = _latest(applications.withColumn("grade", grade).filter(F.col("grade").isin(*APPLICATION_GRADES)),
+    latest = _latest(applications.withColumn("grade", plain_grade("grade_level")).filter(F.col("grade").isin(*APPLICATION_GRADES)),
                      (*target, "student_key"), ("submitted_ts", "application_id"), ("choice_rank", "status"))
     attending = snapshot.select("student_key", "school_year", F.col("attending_school_key").alias("school_key"),
                                 F.lit(True).alias("_attends")).distinct()

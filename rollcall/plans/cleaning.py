@@ -8,17 +8,13 @@ from rollcall.config import CleanParams
 from rollcall.operators import analysis as A
 from rollcall.operators import clean as C
 from rollcall.operators import quality as Q
-from rollcall.sources.tables import read_raw
+from rollcall.plans.clean_store import stored_clean
+from rollcall.sources.tables import read_raw, table_version
 
 
 def clean_fact(spark: SparkSession, base_dir: str, params: CleanParams = CleanParams()) -> DataFrame:
-    """The clean enrollment fact (lazy)."""
-    return C.clean_enrollment(read_raw(spark, base_dir), params)
-
-
-def clean_enrollment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean fact with default parameters."""
-    return clean_fact(spark, base_dir)
+    """The clean enrollment fact, cleaned and stored when a report first needs this state of the raw table."""
+    return stored_clean(read_raw(spark, base_dir), table_version(spark, base_dir, "enrollment_raw"), params)
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +24,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six checks that gate the write of the clean fact."""
-    return C.quality_checks(clean_fact(spark, base_dir))
+    return C.quality_checks(C.clean_enrollment(read_raw(spark, base_dir)))
 
 
 def _over_clean(op):

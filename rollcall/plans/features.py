@@ -57,8 +57,3 @@ def feeder_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill rate of each feature column."""
     return P.feature_fill(feature_table(spark, base_dir))
-
-
-def calendar_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature table with calendar-exact lags (gap years give NULL history)."""
-    return P.feature_table(enrollment_panel(spark, base_dir), lag_mode="calendar")

@@ -10,7 +10,8 @@ from rollcall.operators import cohort as CO
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
 from rollcall.plans import features
-from rollcall.sources.sinks import cut_lineage
+from rollcall.plans.jobs import run_folder
+from rollcall.sources.sinks import cut_lineage, write_table
 from rollcall.sources.tables import read_school_dim, table_version
 
 _FITTED: dict = {}
@@ -73,15 +74,13 @@ def latest_per_group(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrollment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-year forecast per school and grade (history held), written and read back.
 
-    Validation metrics on the held-out year come from the same fitted model
-    (see :func:`validation_metrics`).
+    The model's errors on the held-out year are written beside it.
     """
-    from rollcall.plans.jobs import run_folder
-    from rollcall.sources.sinks import write_table
-
     path = run_folder(spark, "forecast")
-    write_table(M.forecast_hold(fitted_model(spark, base_dir), training_frame(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    forecast = M.forecast_hold(fitted_model(spark, base_dir), training_frame(spark, base_dir))
+    write_table(validation_metrics(spark, base_dir), f"{path}/validation_metrics")
+    write_table(forecast, f"{path}/forecast")
+    return spark.read.schema(forecast.schema).parquet(f"{path}/forecast")
 
 
 def validation_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ failed attempt replaces the partial output instead of appending to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,18 +66,21 @@ def failed_checks(checks: DataFrame) -> list:
     return [r for r in checks.collect() if not r["passed"]]
 
 
+def require_passed(checks: DataFrame) -> None:
+    """Raise :class:`ChecksFailedError`, naming the checks, unless all passed."""
+    bad = failed_checks(checks)
+    if bad:
+        names = ", ".join(f"{r['check']} ({r['failures']})" for r in bad)
+        raise ChecksFailedError(f"not written, failing checks: {names}")
+
+
 def write_if_passed(df: DataFrame, checks: DataFrame, path: str) -> int:
     """Write ``df`` only when every check passes, then verify by reading back.
 
     The row count is taken with ``observe`` during the write itself, so the
     data is not scanned twice.  Returns the number of rows written.
     """
-    bad = failed_checks(checks)
-    if bad:
-        names = ", ".join(f"{r['check']} ({r['failures']})" for r in bad)
-        raise ChecksFailedError(f"not written, failing checks: {names}")
-    from pyspark.sql import Observation
-
+    require_passed(checks)
     obs = Observation("write_rows")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     rows = obs.get["rows"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def _rates(panel_rows):
         if s is None or y is None or (s, o - 1, y - 1) not in level:
             continue
         prior = level[(s, o - 1, y - 1)]
-        rate = None if prior == 0 else r["enrollment"] / prior
+        rate = None if prior == 0 else Fraction(r["enrollment"], prior)
         out[(s, r["grade"])].append((y, r["enrollment"], prior, rate))
     for v in out.values():
         v.sort()
@@ -47,7 +48,7 @@ def _rates(panel_rows):
 
 
 def _selection(rates, max_k=COHORT_MAX_WINDOW):
-    """(school, grade) -> (best_window, error, backtest_rows) by back-testing every window."""
+    """(school, grade) -> (best_window, error, backtest_rows) by back-testing every window in exact fractions."""
     best = {}
     for key, rows in rates.items():
         errs = defaultdict(list)
@@ -135,13 +136,15 @@ def test_cohort_windows_on_made_up_panel(spark):
             continue
         rows += [(1, y, "K", 2, k), (1, y, "1", 3, g1), (1, y, "2", 4, g2)]
     rows.append((None, 2015, "1", 3, 5))
+    # Rates of 1/3 and 2/3 in turn: windows of 2 and 4 forecast equally well, but for rounding.
+    rows += [(2, y, g, o, n) for y in range(2001, 2012) for g, o, n in (("K", 2, 3), ("1", 3, 1 + y % 2))]
     panel = spark.createDataFrame(rows, "school_key long, school_year int, grade string, "
                                         "grade_numeric int, enrollment long")
     prows = [dict(zip(("school_key", "school_year", "grade", "grade_numeric", "enrollment"), r)) for r in rows]
     rates = _rates(prows)
-    want = _selection(rates, 3)
+    want = _selection(rates, 4)
     got = {(r["school_key"], r["grade"]): (r["best_window"], r["error"], r["backtest_rows"])
-           for r in CO.cohort_window_selection(CO.cohort_rates(panel), 3).collect()}
+           for r in CO.cohort_window_selection(CO.cohort_rates(panel), 4).collect()}
     assert got.keys() == want.keys()
     for key, (k, err, cnt) in want.items():
         assert got[key][0] == k and got[key][2] == cnt
@@ -158,7 +161,7 @@ def test_approx_students_close_to_exact(spark, small_dir):
     for key, (students, records) in exact.items():
         approx, recs = got[key]
         assert recs == records
-        assert abs(approx - students) <= max(1, 0.06 * students), key
+        assert abs(approx - students) <= (0.05 * students if students >= 50 else 0), key
 
 
 def test_approx_median_is_the_lower_median(spark, small_dir):
@@ -183,7 +186,15 @@ def test_meta_cardinality_close_to_exact(spark, small_dir):
     assert got, "the raw fact has load-metadata columns"
     exact = raw.agg(*[F.count_distinct(c).alias(c) for c in got]).first().asDict()
     for c, n in exact.items():
-        assert abs(got[c] - n) <= max(1, 0.06 * n), c
+        assert abs(got[c] - n) <= (0.05 * n if n >= 50 else 0), c
+
+
+def test_small_counts_of_load_columns_are_exact(spark):
+    """Made-up load stamps, 49 of them in each of 40 tables."""
+    from rollcall.operators.quality import meta_cardinality
+
+    stamps = spark.range(49 * 40).select(*[F.timestamp_seconds(F.col("id") % 49 * 3600 + i * 10**6).alias(f"load_{i}") for i in range(40)])
+    assert {r["approx_distinct"] for r in meta_cardinality(stamps).collect()} == {49}
 
 
 def test_entry_grade_forecast_matches_least_squares(spark, small_dir):
