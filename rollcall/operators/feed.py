@@ -55,9 +55,14 @@ def winners(versions: DataFrame) -> DataFrame:
                     F.col(f"_w.{ARRIVAL}").alias(ARRIVAL), F.col(f"_w.{OP}").alias(OP))
 
 
+def without_deleted(current: DataFrame) -> DataFrame:
+    """Current versions that don't delete their record, in the 24 raw columns."""
+    return current.filter(~F.coalesce(F.col(OP) == "D", F.lit(False))).select(*RAW_COLUMNS)
+
+
 def current_state(versions: DataFrame) -> DataFrame:
     """Winning versions without deleted records, in the 24 raw columns."""
-    return winners(versions).filter(~F.coalesce(F.col(OP) == "D", F.lit(False))).select(*RAW_COLUMNS)
+    return without_deleted(winners(versions))
 
 
 def upsert_enrollment_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
@@ -111,10 +116,3 @@ def feed_batch_counts(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_id", "change_op").agg(
         F.count(F.lit(1)).alias("changes"), F.min("load_ts").alias("first_load_ts"),
         F.max("load_ts").alias("last_load_ts"))
-
-
-def current_year_headcount(state: DataFrame, year: int = 2026) -> DataFrame:
-    """Live records of one school year in the merged state, per school."""
-    rows = state.filter((F.col("school_year") == year) & (F.col("sys_delete_status") == 0))
-    return rows.groupBy("school_key").agg(F.count_distinct(F.col("student_key")).alias("students"),
-                                          F.count(F.lit(1)).alias("records"))

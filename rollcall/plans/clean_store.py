@@ -12,13 +12,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import CleanParams
 from rollcall.operators.clean import clean_enrollment, quality_checks
 from rollcall.sources.sinks import checkpoint_dir, require_passed
+from rollcall.sources.tables import path_exists
 
 
 def stored_clean(raw: DataFrame, state: tuple, params: CleanParams = CleanParams()) -> DataFrame:
@@ -26,16 +26,13 @@ def stored_clean(raw: DataFrame, state: tuple, params: CleanParams = CleanParams
 
     If none is stored, the raw rows are cleaned and written, and the store is
     marked ready once the six quality checks pass on what was written.  Two
-    applications that do so at once each write a copy, and all read the first by name.
+    applications that do so at once each write a copy; later ones read the first by name.
     """
     spark = raw.sparkSession
     version = hashlib.sha256(repr((state, params)).encode()).hexdigest()[:32]
     folder = f"{checkpoint_dir(spark).rstrip('/')}/clean-enrollment/{version}"
     ready = f"{folder}/ready"
-    try:
-        copy = spark.read.schema("copy string").parquet(ready).agg(F.min("copy")).first()[0]
-    except AnalysisException:  # nothing is stored yet
-        copy = None
+    copy = spark.read.schema("copy string").parquet(ready).agg(F.min("copy")).first()[0] if path_exists(spark, ready) else None
     if copy is None:
         copy = uuid.uuid4().hex
         clean = clean_enrollment(raw, params)

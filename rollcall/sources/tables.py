@@ -32,6 +32,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str, as_folder: bool = False) -> bool:
+    """Whether a path (or a folder of that name) exists, in any storage that Hadoop's file systems reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.exists(found) and (not as_folder or storage.getFileStatus(found).isDirectory())
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema.
 

@@ -44,3 +44,19 @@ def test_headcount_follows_moves_and_deletes_across_restarts(run):
     assert run(moved) == {10: (1, 1), 20: (2, 2)}  # a replayed batch changes nothing
     gone = [record(k, s, p, 4, change_id=3 + k, change_op="D") for k, s, p in ((1, 10, 100), (2, 20, 200), (4, 20, 100))]
     assert run(gone) == {}
+
+
+def test_late_changes_do_not_revive_a_record_after_merges(spark, tmp_path):
+    snapshot, feed, out = (str(tmp_path / n) for n in ("snapshot", "feed", "out"))
+    add(spark, snapshot, RAW_SCHEMA, [record(k, 10, k, 1) for k in range(20)])
+    steps = [[record(k, 10, k, 9, change_id=k, change_op="D") for k in range(6)],  # enough for a merge
+             [record(0, 30, 0, 5, change_id=20, change_op="U"), record(6, 30, 6, 5, change_id=21, change_op="U")],
+             [record(1, 40, 1, 10, change_id=22, change_op="I"), record(6, 10, 6, 4, change_id=23, change_op="U")]]
+    for changes in steps:
+        add(spark, feed, FEED_SCHEMA, changes)
+        for query in S.start_current_state(spark, snapshot, feed, out, max_files_per_trigger=1):
+            query.awaitTermination()
+    schools = {r["enrollment_annualized_key"]: r["school_key"] for r in S.read_current_state(spark, out).collect()}
+    assert schools == {1: 40, 6: 30} | dict.fromkeys(range(7, 20), 10)
+    log = S.current_versions(spark, out)
+    assert log.read().count() == 20 and log.parts().count() < 26  # merged since the deletes
