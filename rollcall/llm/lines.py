@@ -1,5 +1,8 @@
 """Line dedup: drop lines that an earlier document, or line, already has, up to one word.
 
+A line goes only if an earlier line that stays is that near, so of a chain of
+lines, each one word from the next, every second one stays at least.
+
 Lines are compared by their words, in lower case, and equal ones are found at
 any length, also in scripts without spaces, where a line is one word.  A deletion variant of a
 line is the line without one word.  Two lines of equal length that share a
@@ -10,8 +13,9 @@ or last half with another one can have such a partner, and only these emit
 variants.  Hashes of variants are differences of sums, so a line of n words
 costs n steps.
 
-All steps are Spark expressions, joins and aggregations.  Groups of like lines
-are reduced to their earliest line by partial aggregation, never to pairs.
+All steps are Spark expressions, joins and aggregations.  Lines that share a
+variant are a group, in which only the earliest line matters; so groups are
+reduced by partial aggregation, never to pairs.
 """
 
 from __future__ import annotations
@@ -21,10 +25,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.sources.sinks import checkpoint_dir
+from rollcall.sources.sinks import checkpoint_dir, cut_lineage
 from rollcall.sources.tables import read_table
 
-LEAST_WORDS_FUZZY = 10  # shorter lines are compared exactly
+LEAST_WORDS = 10  # that the longer of two lines has, if they may differ in a word
 BITS = 2**62 - 1
 SPACE = r"[ \t-\r]+"
 
@@ -57,9 +61,9 @@ def _halves() -> Column:
     for longer in (F.col("n"), F.col("n") + 1):
         first = F.floor((longer - 1) / 2).cast("int")
         last = longer - 1 - first
-        keys.append(F.xxhash64(F.slice("words", F.lit(1), first), longer, F.lit("first")))
-        keys.append(F.xxhash64(F.slice("words", F.col("n") - last + 1, last), longer, F.lit("last")))
-    return F.when(F.col("n") >= LEAST_WORDS_FUZZY, F.array(*keys))
+        half = lambda start, size, name: F.when(longer >= LEAST_WORDS, F.xxhash64(F.slice("words", start, size), longer, F.lit(name)))
+        keys += [half(F.lit(1), first, "first"), half(F.col("n") - last + 1, last, "last")]
+    return F.when(F.col("n") + 1 >= LEAST_WORDS, F.array_compact(F.array(*keys)))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -69,71 +73,89 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _likely_in(lines: DataFrame, some: DataFrame) -> DataFrame:
-    """Leave out most lines whose hash isn't in ``some``, before they are shuffled.
+def _likely_in(rows: DataFrame, some: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose ``key`` isn't in ``some``, without a shuffle.
 
-    A bitmap marks the last 24 bits of each hash.  It has 2 MB at most, however
-    many lines there are, so every task gets it whole.
+    A bitmap marks the last 24 bits of each key's hash.  It has 2 MB at most,
+    however many keys there are, so every task gets it whole.
     """
-    bit = F.col("hash").bitwiseAND(F.lit(2**24 - 1))
+    bit = F.xxhash64(key).bitwiseAND(F.lit(2**24 - 1))
     maps = (some.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     at = F.bitmap_bit_position(bit)
     byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0
-    return lines.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "part").where(marked).drop("part", "bits")
+    return rows.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "part").where(marked).drop("part", "bits")
 
 
-def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Distinct lines with an earlier line one word away: ``hash, earlier``.
+def like_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Groups of distinct lines that are all within one word of each other: ``line, group``.
 
-    ``lines`` are those of :func:`line_hashes`; ``distinct`` holds ``hash``,
-    ``first`` (a struct that orders lines) and ``halves``.
+    ``distinct`` holds ``hash``, ``first``, the earliest place of a line, which
+    names it here, and ``halves``.
     """
     halves = distinct.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    partnered = _stored(halves.join(shared, "half", "left_semi").select("hash").distinct())
-    found = _likely_in(lines.select("hash", "n", "words"), partnered).groupBy("hash").agg(F.first("n").alias("n"), F.first("words").alias("words"))
-    long = _stored(found.join(partnered, "hash", "left_semi").join(distinct.select("hash", "first"), "hash"))
+    partnered = _stored(halves.join(shared, "half", "left_semi").select("hash").distinct().join(distinct.select("hash", "first"), "hash"))
+    # Only documents in which such a line comes first are split again.
+    sources = _likely_in(docs, partnered.select("first.doc_id"), "doc_id")
+    found = line_hashes(sources).select(F.struct("doc_id", "line").alias("first"), "n", "words")
+    long = _stored(found.join(partnered.select("first"), "first"))
+
     word = lambda w, i: _mark(w, i)
     zero = F.lit(0).cast("long")
     sums = long.select(
-        "hash", "n", "first", "words",
+        "first", "n", "words",
         F.aggregate(F.transform("words", word), zero, _plus).alias("placed"),
         F.aggregate(F.transform("words", lambda w: _mark(w)), zero, _plus).alias("bag"))
-    gaps = sums.select("hash", "n", "first", "placed", "bag", F.posexplode("words").alias("gap", "word"))
-    # One word replaced: equal length, gap and other words.
-    replaced = gaps.select("hash", "first", F.xxhash64(_minus(F.col("placed"), word(F.col("word"), F.col("gap"))), "gap", "n").alias("variant"))
-    groups = replaced.groupBy("variant").agg(F.min("first").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
-    found = replaced.join(groups, "variant").where("earlier < first").select("hash", "earlier").distinct()
-    differing = F.size(F.filter(F.zip_with("words", "earlier_words", lambda a, b: a != b), lambda x: x))
-    by_replacing = (found.join(sums.select("hash", "words"), "hash")
-                    .join(sums.select(F.col("first").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-                    .where(differing <= 1).select("hash", "earlier"))
+    gaps = sums.select("first", "n", "placed", "bag", F.posexplode("words").alias("gap", "word"))
+    texts = lambda name: sums.select(F.col("first").alias(name), F.col("words").alias(f"{name}_words"))
+
+    # One word replaced: equal length, gap and other words.  Each is compared with the first of its group.
+    variant = F.xxhash64(_minus(F.col("placed"), word(F.col("word"), F.col("gap"))), "gap", "n").alias("group")
+    replaced = gaps.where(F.col("n") >= LEAST_WORDS).select(F.col("first").alias("line"), variant)
+    groups = replaced.groupBy("group").agg(F.min("line").alias("lead"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    differing = F.size(F.filter(F.zip_with("line_words", "lead_words", lambda a, b: a != b), lambda x: x))
+    by_replacing = (replaced.join(groups, "group").join(texts("line"), "line").join(texts("lead"), "lead")
+                    .where(differing <= 1).select("line", "group"))
+
     # One word missing: the variant has the words of a whole line, and then their order is compared too.
-    lacking = gaps.select("hash", "first", "gap", (F.col("n") - 1).alias("n"), _minus(F.col("bag"), _mark(F.col("word"))).alias("bag"))
-    whole = sums.select(F.col("hash").alias("short"), F.col("first").alias("short_first"), "n", "bag")
-    pairs = lacking.join(whole, ["n", "bag"])
-    pairs = (pairs.join(sums.select("hash", "words"), "hash")
-             .join(sums.select(F.col("hash").alias("short"), F.col("words").alias("short_words")), "short")
-             .where(F.concat(F.slice("words", F.lit(1), F.col("gap")), F.slice("words", F.col("gap") + 2, F.col("n"))) == F.col("short_words")))
-    by_lacking = pairs.select(
-        F.when(F.col("first") < F.col("short_first"), F.col("short")).otherwise(F.col("hash")).alias("hash"),
-        F.least("first", "short_first").alias("earlier"))
-    return by_replacing.union(by_lacking).groupBy("hash").agg(F.min("earlier").alias("earlier"))
+    lacking = gaps.where(F.col("n") >= LEAST_WORDS).select(
+        F.col("first").alias("line"), "gap", (F.col("n") - 1).alias("n"), _minus(F.col("bag"), _mark(F.col("word"))).alias("bag"))
+    pairs = lacking.join(sums.select(F.col("first").alias("short"), "n", "bag"), ["n", "bag"]).join(texts("line"), "line").join(texts("short"), "short")
+    rest = F.concat(F.slice("line_words", F.lit(1), F.col("gap")), F.slice("line_words", F.col("gap") + 2, F.col("n")))
+    by_lacking = (pairs.where(rest == F.col("short_words")).select(F.explode(F.array("line", "short")).alias("line"), F.xxhash64("line", "short").alias("group")))
+    return by_replacing.union(by_lacking).distinct()
+
+
+def near_kept_lines(groups: DataFrame) -> DataFrame:
+    """Lines to drop, in order, with the earliest line near them that stays: ``line, kept``.
+
+    A line stays if it comes first in all its groups.  Then the others of these
+    groups go, and the same is asked of the lines that are left.
+    """
+    left, gone = cut_lineage(groups), None
+    while not left.isEmpty():
+        led = left.join(left.groupBy("group").agg(F.min("line").alias("lead")), "group")
+        stay = led.groupBy("line").agg(F.bool_and(F.col("line") == F.col("lead")).alias("stays")).where("stays").select(F.col("line").alias("lead"))
+        go = cut_lineage(led.where("line != lead").join(stay, "lead").groupBy("line").agg(F.min("lead").alias("kept")))
+        gone = go if gone is None else gone.union(go)
+        decided = go.select("line").union(stay)
+        left = cut_lineage(left.join(decided, "line", "left_anti"))
+    return groups.sparkSession.createDataFrame([], groups.select("line", F.col("line").alias("kept")).schema) if gone is None else gone
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop, with the place of the earliest like line: ``doc_id, line, kept_doc_id, kept_line``.
+    """Lines to drop, with the place of the line that stays: ``doc_id, line, kept_doc_id, kept_line``.
 
     Lines are ordered by ``doc_id`` and place.  A line goes if an earlier one
-    has the same words, or, from ten words on, all but one of them.
+    that stays has the same words, or all but one of them, where the longer
+    line has ten words or more.
     """
-    lines = line_hashes(docs)
-    places = _stored(lines.select("doc_id", "line", "hash", _halves().alias("halves")))
+    places = _stored(line_hashes(docs).select("doc_id", "line", "hash", _halves().alias("halves")))
     distinct = places.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("halves").alias("halves"))
-    near = near_lines(lines, distinct)
-    kept = distinct.select("hash", "first").join(near, "hash", "left").select("hash", F.coalesce("earlier", "first").alias("kept"))
+    near = near_kept_lines(like_lines(docs, distinct)).select(F.col("line").alias("first"), "kept")
+    kept = distinct.select("hash", "first").join(near, "first", "left").select("hash", F.coalesce("kept", "first").alias("kept"))
     return (places.select("doc_id", "line", "hash").join(kept, "hash").where(F.struct("doc_id", "line") != F.col("kept"))
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
 

@@ -81,6 +81,39 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark, empty):
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+def lines_left(texts: list[str], least: int = 10) -> list[str]:
+    """Lines kept one after the other, unless one that was kept is within a word."""
+    kept, out = [], []
+    for text in texts:
+        left = []
+        for line in text.split("\n"):
+            words = line.lower().split()
+            near = lambda k: k == words or max(len(k), len(words)) >= least and (
+                len(k) == len(words) and sum(a != b for a, b in zip(k, words)) == 1
+                or abs(len(k) - len(words)) == 1 and any(max(k, words, key=len)[:i] + max(k, words, key=len)[i + 1:] == min(k, words, key=len) for i in range(max(len(k), len(words)))))
+            if words and any(near(k) for k in kept):
+                continue
+            kept += [words] if words else []
+            left.append(line)
+        out.append("\n".join(left))
+    return out
+
+
+def test_a_line_goes_only_if_a_near_one_stays(spark):
+    """Made-up lines: a chain, each one word from the next, and random changes of a few lines around ten words."""
+    base = [f"w{i}" for i in range(12)]
+    chain = [" ".join(["x"] * i + base[i:]) for i in range(6)]
+    rng, texts = np.random.default_rng(9), ["\n".join(chain[:3]), "\n".join(chain[3:]), " ".join(base[:9]), " ".join(base[:10])]
+    for _ in range(60):
+        words = [f"{'ab'[int(rng.integers(2))]}{i}" for i in range(int(rng.integers(8, 13)))] if rng.random() < 0.3 else base[:int(rng.integers(8, 13))]
+        for _ in range(int(rng.integers(0, 3))):
+            at = int(rng.integers(len(words)))
+            words[at:at + 1] = [[], ["x"], ["y", "z"]][int(rng.integers(3))]
+        texts.append(" ".join(words))
+    got = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == lines_left(texts)
+
+
 def test_short_lines_and_lines_without_spaces_go_when_repeated(spark):
     rows = [(1, "今天天气很好我们一起去公园散步吧\nSee also"), (2, "see also\n \n今天天气很好我们一起去公园散步吧\n今天天气很好\n ")]
     got = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
