@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ class Encoder:
                 self.token_bytes[i] = bytes(value[c] for c in token)
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
+        self.tokens = pa.array(self.token_bytes, pa.binary())  # side by side, so that a text's tokens are taken as one
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         left = np.array([vocab[a] for a, _ in pairs], dtype=np.int64)
         right = np.array([vocab[b] for _, b in pairs], dtype=np.int64)
@@ -74,7 +76,7 @@ class Encoder:
         key = left * size + right
         order = np.argsort(key, kind="stable")
         self.pair_key, self.pair_rank, self.pair_id = key[order], order.astype(np.int64), made[order]
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {token: int(i).to_bytes(4, "little") for token, i in self.special.items()}
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
 
@@ -89,21 +91,28 @@ class Encoder:
         if len(np.unique(made)) != len(made) or (born[left] >= rank).any() or (born[right] >= rank).any():
             raise ValueError("merges are not listed in the order in which they build tokens")
 
+    def _pairs(self, symbol: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the pair that starts at each of some places, and the token it makes."""
+        after = np.minimum(at + 1, len(symbol) - 1)
+        key = symbol[at] * self.size + symbol[after]
+        found = np.searchsorted(self.pair_key, key)
+        found[found == len(self.pair_key)] = 0
+        known = (self.pair_key[found] == key) & (word[at] == word[after]) & (after > at)
+        return np.where(known, self.pair_rank[found], NONE), self.pair_id[found]
+
     def _merge(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of each word, as little-endian unsigned 32-bit integers."""
+        """Token ids of each word, as little-endian unsigned 32-bit integers.
+
+        Only the pairs beside a merged one are looked up again.
+        """
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         symbol = self.byte_id[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), lengths)
+        rank, made = self._pairs(symbol, word, np.arange(len(symbol)))
         done_symbol, done_word = [symbol[:0]], [word[:0]]
         while len(symbol):
-            key = symbol[:-1] * self.size + symbol[1:]
-            at = np.searchsorted(self.pair_key, key)
-            at[at == len(self.pair_key)] = 0
-            known = (self.pair_key[at] == key) & (word[:-1] == word[1:])
-            rank = np.append(np.where(known, self.pair_rank[at], NONE), NONE)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            count = np.diff(np.append(first, len(word)))
-            best = np.repeat(np.minimum.reduceat(rank, first), count)
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
             live = best < NONE
             done_symbol.append(symbol[~live])
             done_word.append(word[~live])
@@ -114,9 +123,12 @@ class Encoder:
             new_run = np.append(True, np.diff(hit) > 1)
             run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(hit)), 0))
             hit = hit[(np.arange(len(hit)) - run_start) % 2 == 0]
-            symbol[hit] = self.pair_id[at[hit]]
+            symbol[hit] = made[hit]
             live[hit + 1] = False
-            symbol, word = symbol[live], word[live]
+            hit = np.cumsum(live)[hit] - 1
+            symbol, word, rank, made = symbol[live], word[live], rank[live], made[live]
+            changed = np.concatenate((hit, hit[hit > 0] - 1))
+            rank[changed], made[changed] = self._pairs(symbol, word, changed)
         symbol, word = np.concatenate(done_symbol), np.concatenate(done_word)
         ids = symbol[np.argsort(word, kind="stable")].astype("<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
@@ -131,32 +143,29 @@ class Encoder:
         return parts[:1] + [" " + p for p in parts[1:]]
 
     def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of chunks: split into words, and each distinct word merged once."""
-        words = [[c] if c.removeprefix(" ").isalpha() else WORDS.findall(c) for c in chunks]
-        distinct = list(set().union(*words))
+        """Ids of chunks: those that aren't one word are split, and each distinct word is merged once."""
+        mixed = {c: WORDS.findall(c) for c in chunks if not c.removeprefix(" ").isalpha()}
+        distinct = list(set().union(*mixed.values(), (c for c in chunks if c not in mixed)))
         ids = dict(zip(distinct, self._merge([w.encode() for w in distinct])))
-        return {c: b"".join(map(ids.__getitem__, w)) for c, w in zip(chunks, words)}
+        return {c: b"".join(map(ids.__getitem__, mixed[c])) if c in mixed else ids[c] for c in chunks}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        for token, i in self.special.items():
-            self.cache[token] = int(i).to_bytes(4, "little")
         chunks, ids = [self._chunks(t) for t in texts], self.cache
-        new = list(set().union(*chunks).difference(ids)) if chunks else []
+        new = [c for c in set().union(*chunks) if c not in ids]
+        full = len(ids) >= CACHED_CHUNKS  # common chunks came early; later ones are mostly rare
         if new:
             ids.update(self._encode_chunks(new))
         out = [b"".join(map(ids.__getitem__, c)) for c in chunks]
         for chunk in new:
-            if len(chunk) > CACHED_LENGTH:
+            if full or len(chunk) > CACHED_LENGTH:
                 del ids[chunk]
         return out
 
     def decode(self, ids: bytes) -> str:
         """Text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        tokens = map(self.token_bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())
-        return b"".join(tokens).decode("utf-8", errors="replace")
+        tokens = self.tokens.take(pa.array(np.frombuffer(ids, dtype="<u4")))
+        return tokens.buffers()[2].to_pybytes().decode("utf-8", errors="replace") if len(tokens) else ""
 
 
 @lru_cache(maxsize=2)
