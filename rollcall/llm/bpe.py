@@ -191,7 +191,8 @@ def token_ids(text: Column, vocabulary: str) -> Column:
         encoder, rows = load_encoder(vocabulary), texts.tolist()
         return pd.Series([ids for a, b in slices(rows) for ids in encoder.encode_batch(rows[a:b])], dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+    # Spark copies a deterministic call into every column that reads it, and would encode again for each.
+    return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def decoded_text(ids: Column, vocabulary: str) -> Column:
