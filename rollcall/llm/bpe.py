@@ -206,15 +206,27 @@ def decoded_text(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """``ids`` of a text column, as :func:`token_ids` makes them, and ``text``, what they decode to, by one Python worker."""
+
+    @F.pandas_udf("ids binary, text string")
+    def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows, ids = load_encoder(vocabulary), texts.tolist(), []
+        for a, b in slices(rows):
+            ids += encoder.encode_batch(rows[a:b])
+        return pd.DataFrame({"ids": ids, "text": [encoder.decode(i) for i in ids]}, dtype=object)
+
+    return encode_and_decode(F.coalesce(text, F.lit("")))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and hashes of ids and text."""
-    vocabulary = default_vocabulary()
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", token_ids(F.col("text"), vocabulary).alias("ids"))
-    return docs.select(
+    tokens = read_table(spark, sf_dir, "documents").select("doc_id", round_trip(F.col("text"), default_vocabulary()).alias("found"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def slices(texts: list[str], characters: int = 2_000_000):

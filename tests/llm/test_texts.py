@@ -46,6 +46,8 @@ def test_token_columns_round_trip(docs, empty):
     ids = docs.select("text", bpe.token_ids(F.col("text"), path).alias("ids"))
     back = ids.select("text", bpe.decoded_text(F.col("ids"), path).alias("back")).collect()
     assert all(r["back"] == (r["text"] or "") for r in back)
+    both = docs.select("text", bpe.round_trip(F.col("text"), path).alias("found")).select("text", "found.*").toDF("text", "ids", "back")
+    assert both.exceptAll(ids.select("text", "ids", F.coalesce("text", F.lit("")))).count() == 0
     assert empty.select(bpe.token_ids(F.col("text"), path)).count() == 0
 
 
