@@ -88,6 +88,46 @@ def test_scores_and_counts_of_a_language_model(corpus):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def plain_seating(pairs: dict, sweeps: int, rng) -> dict:
+    """Mean tables of each pair, with every customer and table in a list, who gets up and sits down alone."""
+    d, strength = perplexity.DISCOUNT, perplexity.STRENGTH
+    tables = {p: [1] * n for p, n in pairs.items()}
+    total = dict.fromkeys(pairs, 0)
+    for sweep in range(sweeps):
+        for (u, w), sizes in tables.items():
+            for _ in range(pairs[u, w]):
+                at = rng.choice(len(sizes), p=np.array(sizes) / sum(sizes))
+                sizes[at] -= 1
+                if not sizes[at]:
+                    del sizes[at]
+                parent = sum(map(len, tables.values()))
+                word = sum(len(t) for (_, x), t in tables.items() if x == w)
+                chance = max(word - d, 1 - d) / (strength + parent)
+                new = (strength + d * sum(len(t) for (x, _), t in tables.items() if x == u)) * chance
+                weights = np.array([*(s - d for s in sizes), new])
+                at = rng.choice(len(weights), p=weights / weights.sum())
+                if at == len(sizes):
+                    sizes.append(0)
+                sizes[at] += 1
+        if sweep >= sweeps // 4:
+            for p, sizes in tables.items():
+                total[p] += len(sizes) / (sweeps - sweeps // 4)
+    return total
+
+
+def test_sampled_seating_agrees_with_a_plain_sampler(spark):
+    """Made-up counts of word pairs in a few restaurants."""
+    rng = np.random.default_rng(8)
+    pairs = {(int(u), int(w)): int(n) for u in range(6) for w, n in zip(range(8), rng.geometric(0.15, 8)) if rng.random() < 0.7}
+    rows = perplexity.with_tables(spark.createDataFrame([(*p, n) for p, n in pairs.items()], "context long, word long, times long")).collect()
+    got, want = {(r["context"], r["word"]): r["tables"] for r in rows}, plain_seating(pairs, 60, rng)
+    assert got.keys() == pairs.keys() and all(1 <= t <= pairs[p] for p, t in got.items())
+    assert sum(got.values()) == pytest.approx(sum(want.values()), rel=0.15)
+    assert np.corrcoef([got[p] for p in pairs], [want[p] for p in pairs])[0, 1] > 0.8
+    many = perplexity.seated(np.full(2_000, 10**9), np.full(2_000, 50.0), np.full(2_000, 9), np.full(2_000, 1e6), rng)
+    assert len(set(many)) > 100 and many.max() < 10**9  # a billion customers take few steps
+
+
 def test_chances_after_every_word_add_up_to_one(spark):
     rng = np.random.default_rng(2)
     names = [f"w{i}" for i in range(400)]  # more contexts than are sent to all tasks
