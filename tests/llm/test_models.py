@@ -124,8 +124,8 @@ def test_sampled_seating_agrees_with_a_plain_sampler(spark):
     assert got.keys() == pairs.keys() and all(1 <= t <= pairs[p] for p, t in got.items())
     assert sum(got.values()) == pytest.approx(sum(want.values()), rel=0.15)
     assert np.corrcoef([got[p] for p in pairs], [want[p] for p in pairs])[0, 1] > 0.8
-    many = perplexity.seated(np.full(2_000, 10**9), np.full(2_000, 50.0), np.full(2_000, 9), np.full(2_000, 1e6), rng)
-    assert len(set(many)) > 100 and many.max() < 10**9  # a billion customers take few steps
+    many = perplexity.seated(np.full(2_000, 10**9), np.full(2_000, 50.0), np.full(2_000, 10**5), np.full(2_000, 1e6), rng)
+    assert len(set(many)) > 5 and many.max() < 1_000  # a billion customers take few steps
 
 
 def test_chances_after_every_word_add_up_to_one(spark):
