@@ -32,7 +32,7 @@ WORDS = regex.compile(
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r"\s | \s")
 
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
 CACHED_LENGTH = 64
 NONE = np.iinfo(np.int64).max
 
@@ -61,13 +61,13 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         size = 1 + max([*vocab.values(), *self.special.values()])
         self.size = size
-        self.token_bytes = [b""] * size
+        token_bytes = [b""] * size
         for token, i in vocab.items():
             if token not in self.special:
-                self.token_bytes[i] = bytes(value[c] for c in token)
+                token_bytes[i] = bytes(value[c] for c in token)
         for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
-        self.tokens = pa.array(self.token_bytes, pa.binary())  # side by side, so that a text's tokens are taken as one
+            token_bytes[i] = token.encode()
+        self.tokens = pa.array(token_bytes, pa.binary())  # side by side, so that a text's tokens are taken as one
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         left = np.array([vocab[a] for a, _ in pairs], dtype=np.int64)
         right = np.array([vocab[b] for _, b in pairs], dtype=np.int64)
@@ -229,7 +229,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def slices(texts: list[str], characters: int = 2_000_000):
+def slices(texts: list[str], characters: int = 1_000_000):
     """(from, to) ranges of texts with about so many characters each, to bound memory."""
     start = held = 0
     for i, t in enumerate(texts):
