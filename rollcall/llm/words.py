@@ -22,7 +22,7 @@ class Remembered(dict):
     :meth:`trim` is called between texts, so that a text never loses a key midway.
     """
 
-    def __init__(self, find: Callable, most: int = 300_000):
+    def __init__(self, find: Callable, most: int = 100_000):
         self.find, self.most = find, most
 
     def __missing__(self, key):
