@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.config import ANOMALY_YEARS, ENTRY_GRADES, PRIMARY_TYPE
@@ -44,6 +44,28 @@ def applicants(applications: DataFrame) -> DataFrame:
             .groupBy(SITE, GRADE, YEAR).agg(F.count_distinct("student_key").alias("applicants")))
 
 
+def model_of(grade: str) -> Column:
+    """The model that a grade belongs to: its own for kindergarten and ninth grade."""
+    return F.when(F.col(grade).isin(*ENTRY_GRADES), F.col(grade)).otherwise("other")
+
+
+def with_history(rows: DataFrame, last: int) -> DataFrame:
+    """Add the :data:`HISTORY` of each school, grade and year, and the next year's headcount for years before ``last``."""
+    rows = by_school(rows.withColumn(ORD, grade_ordinal(GRADE)))
+
+    def at(keys, order, offset: int):
+        window = Window.partitionBy(*keys).orderBy(order).rangeBetween(offset, offset)
+        return F.coalesce(F.max(N).over(window), F.lit(0))
+
+    return rows.withColumns({
+        "one_year_ago": at([SITE, GRADE], YEAR, -1), "two_years_ago": at([SITE, GRADE], YEAR, -2),
+        "grade_below": at([SITE, YEAR], ORD, -1), "grade_below_one_year_ago": at([SITE, F.col(YEAR) - F.col(ORD)], ORD, -1),
+        "school_total": F.sum(N).over(Window.partitionBy(SITE, YEAR)),
+        "is_anomaly_year": (F.col(YEAR) + 1).isin(*ANOMALY_YEARS).cast("int"),
+        NEXT: F.when(F.col(YEAR) < last, at([SITE, GRADE], YEAR, 1)),
+    })
+
+
 def outlook(panel: DataFrame, applications: DataFrame, births: DataFrame) -> DataFrame:
     """A row per school, grade and base year of the panel or with applicants for the year after.
 
@@ -56,28 +78,18 @@ def outlook(panel: DataFrame, applications: DataFrame, births: DataFrame) -> Dat
     last = panel.agg(F.max(YEAR)).scalar()
     known = applied.select(YEAR, F.lit(1).alias("has_applications")).distinct()
     rows = (panel.select(SITE, GRADE, YEAR, N, F.lit(True).alias("in_panel")).join(applied, [SITE, GRADE, YEAR], "full")
-            .filter(F.col(YEAR) <= last).join(known, YEAR, "left").withColumn(ORD, grade_ordinal(GRADE))
+            .filter(F.col(YEAR) <= last).join(known, YEAR, "left")
             .fillna(0, [N, *APPLICATIONS]).fillna(False, ["in_panel"]))
 
-    def at(keys, order, offset: int):
-        window = Window.partitionBy(*keys).orderBy(order).rangeBetween(offset, offset)
-        return F.coalesce(F.max(N).over(window), F.lit(0))
-
-    rows = by_school(rows).withColumns({
-        "one_year_ago": at([SITE, GRADE], YEAR, -1), "two_years_ago": at([SITE, GRADE], YEAR, -2),
-        "grade_below": at([SITE, YEAR], ORD, -1), "grade_below_one_year_ago": at([SITE, F.col(YEAR) - F.col(ORD)], ORD, -1),
-        "school_total": F.sum(N).over(Window.partitionBy(SITE, YEAR)),
-        "is_anomaly_year": (F.col(YEAR) + 1).isin(*ANOMALY_YEARS).cast("int"),
-        NEXT: F.when(F.col(YEAR) < last, at([SITE, GRADE], YEAR, 1)),
-    })
+    rows = with_history(rows, last)
     born = births_latest(births).select((F.col("birth_year") + BIRTH_TO_KINDERGARTEN_YEARS - 1).alias(YEAR), "births")
     usual = F.coalesce(born.agg(F.avg("births")).scalar(), F.lit(0.0))
     return (rows.join(born, YEAR, "left").withColumn("births_or_mean", F.coalesce("births", usual))
             .withColumn("births", F.when(F.col(GRADE) == KINDERGARTEN, F.col("births")))
-            .withColumn("model", F.when(F.col(GRADE).isin(*ENTRY_GRADES), F.col(GRADE)).otherwise("other")))
+            .withColumn("model", model_of(GRADE)))
 
 
-def _fit(rows: DataFrame, features) -> PipelineModel | None:
+def fit_headcount(rows: DataFrame, features) -> PipelineModel | None:
     """A regression of next year's headcount; none without rows to learn from."""
     if rows.isEmpty():
         return None
@@ -85,7 +97,7 @@ def _fit(rows: DataFrame, features) -> PipelineModel | None:
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(rows)
 
 
-def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict_headcount(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """The headcount expected next year, not below 0; this year's where there is no model."""
     if model is None:
         return rows.withColumn(PREDICTION, F.col(N).cast("double"))
@@ -105,8 +117,8 @@ def forecast_next_year(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     predicted, errors = [], []
     for name, features in FEATURES.items():
         own = rows.filter(F.col("model") == name)
-        predicted.append(_predict(_fit(own.filter(F.col(YEAR) < latest), features), own.filter(F.col(YEAR) == latest)))
-        held_out = _predict(_fit(own.filter(F.col(YEAR) < latest - 1), features), own.filter(F.col(YEAR) == latest - 1))
+        predicted.append(predict_headcount(fit_headcount(own.filter(F.col(YEAR) < latest), features), own.filter(F.col(YEAR) == latest)))
+        held_out = predict_headcount(fit_headcount(own.filter(F.col(YEAR) < latest - 1), features), own.filter(F.col(YEAR) == latest - 1))
         naive = error_metrics(held_out, NEXT, N).select(F.col("rmse").alias("last_year_rmse"), F.col("mae").alias("last_year_mae"))
         errors.append(error_metrics(held_out, NEXT).select(F.lit(name).alias("model"), "rows", "rmse", "mae").join(naive))
     union = lambda frames: frames[0].unionByName(frames[1]).unionByName(frames[2])

@@ -19,7 +19,7 @@ ADMITTED = ("OFFERED", "ACCEPTED")
 
 def _latest(rows: DataFrame, keys, order, values) -> DataFrame:
     """Per key, the values of the row that is greatest in the order columns (NULL lowest)."""
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_best"))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*dict.fromkeys((*order, *values)))).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
@@ -76,6 +76,13 @@ def panel_by_current_school(clean: DataFrame, history: DataFrame) -> DataFrame:
                  F.count_distinct(moved["school_key"]).alias("source_schools")))
 
 
+def present_students(snapshot: DataFrame) -> DataFrame:
+    """One count-day row per student and year, the latest; rows without a student or a year are left out."""
+    return _latest(snapshot.filter(F.col("student_key").isNotNull() & F.col("school_year").isNotNull()),
+                   ("student_key", "school_year"), ("snapshot_date", "snapshot_row_id"),
+                   ("attending_school_key", "grade_level"))
+
+
 def student_flows(snapshot: DataFrame) -> DataFrame:
     """Students by the school they left and the school they attend a year later.
 
@@ -83,9 +90,7 @@ def student_flows(snapshot: DataFrame) -> DataFrame:
     for the next year; one aggregation per student and year brings the two
     together without a join.  Rows without a student or a year are no move.
     """
-    present = _latest(snapshot.filter(F.col("student_key").isNotNull() & F.col("school_year").isNotNull()),
-                      ("student_key", "school_year"), ("snapshot_date", "snapshot_row_id"),
-                      ("attending_school_key", "grade_level"))
+    present = present_students(snapshot)
     none = F.lit(None)
     here = present.select("student_key", "school_year", none.cast("long").alias("from_school_key"),
                           none.cast("string").alias("from_grade"), F.col("attending_school_key").alias("to_school_key"))
@@ -101,6 +106,13 @@ def student_flows(snapshot: DataFrame) -> DataFrame:
     return flows.withColumn("share", F.when(F.col("from_school_key").isNotNull(), share))
 
 
+def latest_applications(applications: DataFrame) -> DataFrame:
+    """The latest application of each student to a school, grade (K or 9) and year."""
+    graded = applications.withColumn("grade", plain_grade("grade_level")).filter(F.col("grade").isin(*APPLICATION_GRADES))
+    return _latest(graded, ("school_key", "grade", "school_year", "student_key"), ("submitted_ts", "application_id"),
+                   ("application_id", "choice_rank", "status"))
+
+
 def application_yield(applications: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Applicants per school, entry grade and year, those admitted, and those who attend on count day.
 
@@ -108,8 +120,7 @@ def application_yield(applications: DataFrame, snapshot: DataFrame) -> DataFrame
     grade and year counts.  Years without a count day have no attendance yet.
     """
     target = ("school_key", "grade", "school_year")
-    latest = _latest(applications.withColumn("grade", plain_grade("grade_level")).filter(F.col("grade").isin(*APPLICATION_GRADES)),
-                     (*target, "student_key"), ("submitted_ts", "application_id"), ("choice_rank", "status"))
+    latest = latest_applications(applications)
     attending = snapshot.select("student_key", "school_year", F.col("attending_school_key").alias("school_key"),
                                 F.lit(True).alias("_attends")).distinct()
     counts = (latest.join(attending, ["student_key", "school_year", "school_key"], "left").groupBy(*target)

@@ -22,6 +22,7 @@ from rollcall.operators import clean as C
 from rollcall.operators import feed as FD
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
+from rollcall.operators.history import enrollment_record_history
 from rollcall.sources.sinks import checkpoint_dir, cut_lineage, write_if_passed, write_table
 from rollcall.sources.tables import read_feed, read_raw, read_school_dim
 
@@ -149,3 +150,17 @@ def forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
     features = P.feature_table(P.enrollment_panel(C.clean_enrollment(read_raw(spark, base_dir))))
     run_forecast_job(spark, features, read_school_dim(spark, base_dir), path)
     return spark.read.parquet(path)
+
+
+def run_history_job(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write every record's versions to ``path/history`` and rejected changes to ``path/rejects``; return the history."""
+    raw, feed = read_raw(spark, base_dir), read_feed(spark, base_dir)
+    history = enrollment_record_history(raw, feed)
+    write_table(history, f"{path}/history")
+    write_table(FD.feed_rejects(feed), f"{path}/rejects")
+    return spark.read.schema(history.schema).parquet(f"{path}/history")
+
+
+def record_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every enrollment record, with the time it was valid."""
+    return run_history_job(spark, base_dir, run_folder(spark, "history"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import schools as SC
+from rollcall.operators.admissions import admissions_match as matched
+from rollcall.operators.flows import flow_projection as projected
 from rollcall.plans.cleaning import clean_fact
-from rollcall.sources.tables import read_table, read_twentieth_day
+from rollcall.sources.tables import read_city_births, read_table, read_twentieth_day
 
 
 def enrollment_by_school_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,3 +29,13 @@ def student_flows(spark: SparkSession, base_dir: str) -> DataFrame:
 def application_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many applicants are admitted and then attend."""
     return SC.application_yield(read_table(spark, base_dir, "applications"), read_twentieth_day(spark, base_dir))
+
+
+def admissions_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every applicant's place, by choices and lottery, within last year's seats."""
+    return matched(read_table(spark, base_dir, "applications"), read_twentieth_day(spark, base_dir))
+
+
+def flow_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five years of headcounts, following students between schools."""
+    return projected(read_twentieth_day(spark, base_dir), read_city_births(spark, base_dir))
