@@ -1,13 +1,14 @@
 """Toxicity by the nearest labelled examples.
 
-A bounded set of labelled documents is the memory of the classifier.  Terms
-are words and word beginnings that are clearly more frequent in toxic
-examples; every document becomes a TF-IDF vector over them, with document
-frequencies counted over the whole corpus.  The nearest examples by exact
-cosine come from an inverted index whose postings are split into blocks of
-examples: the largest weight of each term in a block bounds every score in it,
-so blocks that can't reach the nearest found so far are left out.  Examples
-vote with their cosine, and the vote is calibrated on the examples themselves,
+A bounded set of labelled documents is the memory of the classifier.  Every
+text becomes a TF-IDF vector over all words of the examples, with document
+frequencies counted over the whole corpus.  Words and word beginnings that are
+clearly more frequent in toxic examples weigh more.  The nearest examples by
+exact cosine come from an inverted index: the postings of rare terms are added
+up, and for the most common terms, whose postings would be long, the
+largest weight in each block of examples bounds what they can add.  Only
+blocks that can still hold one of the nearest are compared in full.  Examples
+vote by their nearness, and the vote is calibrated on the examples themselves,
 each judged without its own copies.
 """
 
@@ -19,16 +20,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.words import Remembered, hashed_sample, letter_words
+from rollcall.sources.sinks import cut_lineage
 from rollcall.sources.tables import read_table
 
 BEGINNINGS = (4, 5, 6)
 LEAST_EXAMPLES = 4
 LEAST_Z = 5.0
+TELLING = 16.0  # times the weight of other terms
 DOUBT = 1.0
+NEAR = 0.05  # a distance at which a vote counts half as much as that of a copy
+COMMON_TERMS = 256
+MOST_WORDS = 100_000  # that a task remembers
+BLOCK = 64
 
 
 def terms_of(word: str) -> list[str]:
@@ -77,53 +85,108 @@ def toxic_terms(examples: DataFrame, most: int) -> list[str]:
     return [t for _, t in sorted(scores)[:most]]
 
 
+def term_key(term: str) -> int:
+    """A 64-bit hash that stands for the term."""
+    return xxhash.xxh64_intdigest(term)
+
+
+class Terms(dict):
+    """For each word, the numbers of its terms among the sorted ``keys``: the word and its telling beginnings."""
+
+    def __init__(self, keys: np.ndarray, beginnings: frozenset[str]):
+        super().__init__()
+        self.keys, self.beginnings = keys, beginnings
+
+    def learn(self, words: list[str]) -> None:
+        """Look up the words not met before, all at once."""
+        new = [w for w in set(words) if w not in self]
+        found = [(w, t) for w in new for t in terms_of(w) if t == w or t in self.beginnings]
+        keys = np.fromiter((term_key(t) for _, t in found), dtype=np.uint64, count=len(found))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        self.update(dict.fromkeys(new, ()))
+        for (word, _), i, known in zip(found, at.tolist(), (self.keys[at] == keys).tolist()):
+            if known:
+                self[word] += (i,)
+
+    def frequencies(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted numbers of a text's terms, and how often it has each."""
+        words = letter_words(text)
+        if not words or not len(self.keys):
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        if len(self) > MOST_WORDS:
+            self.clear()
+        self.learn(words)
+        return np.unique(np.array([t for w in words for t in self[w]], dtype=np.int64), return_counts=True)
+
+
 class Index:
-    """Inverted index of labelled TF-IDF vectors with a score bound for each block of examples."""
-
-    def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[int, int, dict[int, int]]], block: int = 256):
-        self.term_id, self.idf, self.block = {t: i for i, t in enumerate(terms)}, np.array(idf), block
-        filled = [(self.vector(tf), label, i) for i, label, tf in examples if tf]
-        filled.sort(key=lambda x: (x[0][0][int(np.argmax(x[0][1]))], x[2]))  # like examples share a block
-        self.labels = np.array([label for _, label, _ in filled], dtype=float)
-        self.ids = np.array([i for _, _, i in filled], dtype=np.int64)
-        self.copies = [tuple(v[0]) + tuple(v[1]) for v, _, _ in filled]
-        blocks = -(-len(filled) // block)
-        self.bound = np.zeros((len(terms), blocks))
-        postings: list[dict[int, list]] = [{} for _ in terms]
-        for row, ((ids, weights), _, _) in enumerate(filled):
-            for t, w in zip(ids, weights):
-                self.bound[t, row // block] = max(self.bound[t, row // block], w)
-                postings[t].setdefault(row // block, []).append((row % block, w))
-        self.postings = [{b: (np.array([r for r, _ in p]), np.array([w for _, w in p])) for b, p in by.items()} for by in postings]
-
-    def vector(self, tf: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term ids and weights of length 1: (1 + log tf) idf."""
-        ids = np.array(sorted(tf))
-        weights = (1 + np.log([tf[i] for i in ids])) * self.idf[ids]
-        return ids, weights / np.linalg.norm(weights)
-
-    def nearest(self, tf: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the k nearest examples, the nearest first."""
-        ids, weights = self.vector(tf)
-        bound = weights @ self.bound[ids]
-        rows, scores = np.empty(0, dtype=int), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(scores) == k and bound[b] <= scores[-1]:
-                break
-            found = np.zeros(self.block)
-            for t, q in zip(ids, weights):
-                if b in self.postings[t]:
-                    at, w = self.postings[t][b]
-                    found[at] += q * w
-            at = np.flatnonzero(found)
-            rows, scores = np.append(rows, at + b * self.block), np.append(scores, found[at])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+    """Inverted index of labelled TF-IDF vectors; examples with equal vectors are one, with their mean label.
+
+    ``examples`` are ids, labels, and arrays of term numbers and frequencies.
+    """
+
+    def __init__(self, weights: np.ndarray, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        self.weights = weights
+        alike: dict[bytes, list] = {}
+        for example in examples:
+            if len(example[2]):
+                alike.setdefault(example[2].tobytes() + example[3].tobytes(), []).append(example)
+        vectors = [(self.vector(*group[0][2:]), group) for group in alike.values()]
+        filled = sorted(((ids, w, group) for (ids, w), group in vectors if len(ids)),
+                        key=lambda x: (x[0][int(np.argmax(x[1]))], min(e[0] for e in x[2])))  # like examples share a block
+        self.labels = np.array([np.mean([label for _, label, *_ in group]) for *_, group in filled])
+        self.ids = np.array([min(i for i, *_ in group) for *_, group in filled], dtype=np.int64)
+        self.row_of = {i: row for row, (*_, group) in enumerate(filled) for i, *_ in group}
+        self.size = -(-len(filled) // BLOCK) * BLOCK
+        term = np.concatenate([ids for ids, *_ in filled] or [np.empty(0, dtype=np.int64)])
+        weight = np.concatenate([w for _, w, _ in filled] or [np.empty(0)]).astype(np.float32)
+        row = np.repeat(np.arange(len(filled), dtype=np.int32), [len(ids) for ids, *_ in filled])
+        held = np.bincount(term, minlength=len(weights))
+        common = np.argsort(-held, kind="stable")[:COMMON_TERMS]
+        self.place = np.full(len(weights), -1, dtype=np.int32)
+        self.place[common] = np.arange(len(common))
+        often = self.place[term] >= 0
+        self.common = np.zeros((self.size // BLOCK, len(common), BLOCK), dtype=np.float32)
+        self.common[row[often] // BLOCK, self.place[term[often]], row[often] % BLOCK] = weight[often]
+        self.bound = self.common.max(axis=2)
+        term, weight, row = term[~often], weight[~often], row[~often]
+        order = np.argsort(term, kind="stable")
+        self.row, self.weight = row[order], weight[order]
+        self.postings = np.bincount(term, minlength=len(weights))
+        self.first = np.cumsum(self.postings) - self.postings
+
+    def vector(self, ids: np.ndarray, tf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms that weigh anything, and weights of length 1: (1 + log tf) times the term's weight."""
+        weights = (1 + np.log(tf)) * self.weights[ids]
+        ids, weights = ids[weights > 0], weights[weights > 0]
+        return ids, weights / np.linalg.norm(weights) if len(ids) else weights
+
+    def nearest(self, ids: np.ndarray, tf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the k nearest examples that share a term, the nearest first."""
+        ids, weights = self.vector(ids, tf)
+        if not len(ids) or not self.size:
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        rare = self.place[ids] < 0
+        start, count = self.first[ids[rare]], self.postings[ids[rare]]
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        partial = np.bincount(self.row[at], self.weight[at] * np.repeat(weights[rare], count), minlength=self.size).reshape(-1, BLOCK)
+        terms, asked = self.place[ids[~rare]], weights[~rare].astype(np.float32)
+        most = partial.max(axis=1) + self.bound[:, terms] @ asked + 1e-6
+        cosines = lambda blocks: partial[blocks] + asked @ self.common[np.ix_(blocks, terms)]
+        blocks, tried = np.arange(len(most)), -(-k // BLOCK) + 3
+        if tried < len(most):
+            least = np.partition(cosines(np.argpartition(most, -tried)[-tried:]), -k, axis=None)[-k]
+            blocks = np.flatnonzero(most >= least)
+        scores = cosines(blocks).ravel()
+        rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        rows, scores = rows[scores > 0], scores[scores > 0]
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], np.minimum(scores[best], 1.0)
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
-        """Share of toxic examples, weighted by cosine; little likeness counts as clean."""
-        return float((scores * self.labels[rows]).sum() / (scores.sum() + DOUBT)) if len(rows) else 0.0
+        """Share of toxic examples, weighted by nearness; little likeness counts as clean."""
+        nearness = scores * (1 + NEAR) / (1 - scores + NEAR)
+        return float((nearness * self.labels[rows]).sum() / (nearness.sum() + DOUBT)) if len(rows) else 0.0
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -136,35 +199,27 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def _term_frequencies(term_id: dict[str, int]) -> Remembered:
-    """For each word, the ids of its terms."""
-    return Remembered(lambda word: tuple(term_id[t] for t in terms_of(word) if t in term_id))
-
-
 class Classifier:
     """Scores texts from 0 to 1 by the votes of their nearest examples.
 
     Until it is calibrated on toxic and clean examples, every text scores 0.
     """
 
-    def __init__(self, index: Index, neighbours: int):
-        self.index, self.neighbours, self.curve = index, neighbours, None
+    def __init__(self, keys: np.ndarray, beginnings: frozenset[str], index: Index, neighbours: int):
+        self.keys, self.beginnings, self.index, self.neighbours, self.curve = keys, beginnings, index, neighbours, None
 
-    def calibrate(self, examples: list[tuple[int, int, dict[int, int]]]) -> None:
-        """Fit the curve from vote to score; an example's own vector has no vote in it."""
+    def calibrate(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> None:
+        """Fit the curve from vote to score; neither an example nor its copies vote on it."""
         votes = []
-        for _, _, tf in examples:
-            if not tf:
-                votes.append(0.0)
-                continue
-            rows, scores = self.index.nearest(tf, 2 * self.neighbours)
-            own = np.flatnonzero(scores > 1 - 1e-9)[:1]
-            votes.append(self.index.vote(np.delete(rows, own)[:self.neighbours], np.delete(scores, own)[:self.neighbours]))
-        self.curve = _logistic(np.array(votes), np.array([label for _, label, _ in examples], dtype=float))
-
-    def score(self, tf: dict[int, int]) -> tuple[float, list[int]]:
+        for i, _, ids, tf in examples:
+            rows, scores = self.index.nearest(ids, tf, self.neighbours + 1)
+            others = rows != self.index.row_of.get(i, -1)
+            votes.append(self.index.vote(rows[others][:self.neighbours], scores[others][:self.neighbours]))
+        self.curve = _logistic(np.array(votes), np.array([label for _, label, *_ in examples], dtype=float))
+
+    def score(self, ids: np.ndarray, tf: np.ndarray) -> tuple[float, list[int]]:
         """Score, and the ids of the nearest examples as evidence."""
-        rows, scores = self.index.nearest(tf, self.neighbours) if tf else (np.empty(0, dtype=int), np.empty(0))
+        rows, scores = self.index.nearest(ids, tf, self.neighbours)
         evidence = self.index.ids[rows].tolist()
         if self.curve is None:
             return 0.0, evidence
@@ -172,44 +227,76 @@ class Classifier:
         return 1 / (1 + math.exp(-x)), evidence
 
 
-def _frequencies(term_id: dict[str, int]):
-    """A task function: the term frequencies of each text, by term id."""
+def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct words of all texts of a task, as keys."""
+    keys, seen = Remembered(term_key), set()
+    for rows in batches:
+        for text in rows["text"]:
+            keys.trim()
+            seen.update(map(keys.__getitem__, letter_words(text)))
+    yield pd.DataFrame({"key": np.fromiter(seen, dtype=np.uint64, count=len(seen)).view(np.int64)})
+
+
+def _frequencies(keys: np.ndarray, beginnings: frozenset[str]):
+    """A task function: the term numbers of each text and their frequencies, packed."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = _term_frequencies(term_id)
+        terms = Terms(keys, beginnings)
         for rows in batches:
-            found = []
-            for text in rows["text"]:
-                terms.trim()
-                found.append(Counter(t for ids in map(terms.__getitem__, letter_words(text)) if ids for t in ids))
+            found = [terms.frequencies(text) for text in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"],
-                                "term": [sorted(c) for c in found], "tf": [[c[t] for t in sorted(c)] for c in found]})
+                                "term": [ids.tobytes() for ids, _ in found], "tf": [tf.tobytes() for _, tf in found]})
+
+    return count
+
+
+def _texts_with_terms(keys: np.ndarray, beginnings: frozenset[str]):
+    """A task function: in how many of its texts each term occurs."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, texts = Terms(keys, beginnings), np.zeros(len(keys), dtype=np.int64)
+        for rows in batches:
+            for text, times in Counter(rows["text"]).items():
+                texts[terms.frequencies(text)[0]] += times
+        found = np.flatnonzero(texts)
+        yield pd.DataFrame({"term": found, "texts": texts[found]})
 
     return count
 
 
-def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int = 2_000, neighbours: int = 15) -> Classifier:
-    """Learn from at most ``examples`` labelled documents and ``terms`` terms.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int = 2_000, compared: int = 4_000,
+        neighbours: int = 15) -> Classifier:
+    """Learn which terms tell toxic texts from ``examples`` labelled documents, and keep ``compared`` of these to compare with.
+
+    Both are upper bounds, and so is ``terms``, the number of terms that weigh more.
 
     ``docs`` (``doc_id, text``) gives the document frequencies, ``labels``
     (``doc_id, toxic``) the examples; rows with NULL in either column of
     ``labels`` are left out.  Only the sparse vectors of the examples reach
-    the driver, and their number is bounded by ``examples``.  Without a toxic
-    and a clean example nothing tells them apart, and every text scores 0.
+    the driver, and their number is bounded by ``compared``.  Repeated examples
+    count as one, with their mean label; ties go to the earlier row of the
+    index.  Without a toxic and a clean example nothing tells them apart, and
+    every text scores 0.
     """
     picked = hashed_sample(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL"), examples)
-    texts = docs.select("doc_id", "text").join(
-        F.broadcast(picked.select("doc_id", F.col("toxic").cast("int").alias("label"))), "doc_id")  # bounded by examples
-    chosen = toxic_terms(texts.select("text", "label").distinct(), terms)
-    term_id = {t: i for i, t in enumerate(chosen)}
-    rows = [(r["doc_id"], r["label"], dict(zip(r["term"], r["tf"]))) for r in texts.mapInPandas(
-        _frequencies(term_id), "doc_id long, label int, term array<int>, tf array<int>").collect()]
-    frequency = _counted(docs.select("text", F.lit(0).alias("label")), frozenset(chosen), 1) if chosen else {}
-    total = max(1, docs.count())
-    index = Index(chosen, [1 + math.log((1 + total) / (1 + frequency.get((t, 0), 0))) for t in chosen], rows)
-    toxic = sum(label for _, label, _ in rows)
-    model = Classifier(index, neighbours)
-    if 0 < toxic < len(rows):
+    texts = cut_lineage(docs.select("doc_id", "text").join(
+        F.broadcast(picked.select("doc_id", F.col("toxic").cast("int").alias("label"))), "doc_id"))  # bounded by examples
+    telling = toxic_terms(texts.select("text", "label").distinct(), terms)
+    texts = cut_lineage(hashed_sample(texts, compared))
+    words = texts.select("text").mapInPandas(_words, "key long").distinct().toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    telling_keys = np.array([term_key(t) for t in telling], dtype=np.uint64)
+    keys, beginnings = np.union1d(words, telling_keys), frozenset(t for t in telling if t.endswith("*"))
+    rows = [(r["doc_id"], r["label"], np.frombuffer(r["term"], dtype=np.int64), np.frombuffer(r["tf"], dtype=np.int64))
+            for r in texts.mapInPandas(_frequencies(keys, beginnings), "doc_id long, label int, term binary, tf binary").collect()]
+    frequency = np.zeros(len(keys))
+    if rows:
+        held = (docs.select("text").mapInPandas(_texts_with_terms(keys, beginnings), "term long, texts long")
+                .groupBy("term").agg(F.sum("texts").alias("texts")).toPandas())
+        frequency[held["term"].to_numpy(dtype=np.int64)] = held["texts"]
+    weights = 1 + np.log((1 + max(1, docs.count())) / (1 + frequency))
+    weights[np.searchsorted(keys, telling_keys)] *= TELLING
+    model = Classifier(keys, beginnings, Index(weights, rows), neighbours)
+    if 0 < sum(label for _, label, *_ in rows) < len(rows):
         model.calibrate(rows)
     return model
 
@@ -225,14 +312,9 @@ def scores(text: Column, model: Classifier) -> Column:
     @F.pandas_udf("score double, evidence array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
-        terms = _term_frequencies(known.index.term_id)
-        judged = Remembered(lambda tf: known.score(dict(tf)), 50_000)
-        out = []
-        for text in texts:
-            terms.trim(), judged.trim()
-            tf = Counter(t for ids in map(terms.__getitem__, letter_words(text)) if ids for t in ids)
-            out.append(judged[tuple(sorted(tf.items()))])
-        return pd.DataFrame(out, columns=["score", "evidence"])
+        terms = Terms(known.keys, known.beginnings)
+        found = {text: known.score(*terms.frequencies(text)) for text in dict.fromkeys(texts)}
+        return pd.DataFrame([found[text] for text in texts], columns=["score", "evidence"])
 
     return of(text)
 

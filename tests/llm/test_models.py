@@ -61,18 +61,28 @@ def test_toxicity_of_held_out_texts(corpus):
     assert all((r["found"]["score"] >= 0.3) == (r["toxic"] == 1) for r in got)
 
 
+def test_the_copy_of_an_example_finds_it(spark, corpus):
+    """Also when it has no word that tells toxic texts."""
+    rare = spark.createDataFrame([(900, " ".join(f"rareword{chr(97 + i)}" for i in range(20)), None, 1)], corpus.schema)
+    model = toxicity.fit(corpus.union(rare), corpus.union(rare))
+    found = rare.select(toxicity.scores(F.concat("text", F.lit(" !")), model).alias("found")).first()["found"]
+    assert found["evidence"] == [900]
+
+
 def test_block_bounds_lose_no_neighbour():
     rng = np.random.default_rng(1)
-    examples = [(i, int(rng.integers(2)), {int(t): int(rng.integers(1, 4)) for t in rng.choice(30, 5, replace=False)}) for i in range(500)]
-    index = toxicity.Index([f"t{i}" for i in range(30)], list(rng.uniform(1, 3, 30)), examples, block=16)
-    dense = {i: np.zeros(30) for i, _, _ in examples}
-    for i, _, tf in examples:
-        ids, weights = index.vector(tf)
-        dense[i][ids] = weights
-    for _, _, tf in examples[:40]:
-        ids, weights = index.vector(tf)
-        exact = sorted((float(v[ids] @ weights) for v in dense.values()), reverse=True)[:10]
-        assert index.nearest(tf, 10)[1] == pytest.approx(exact)
+    weights = rng.uniform(1, 3, 600)
+    examples = [(i, int(rng.integers(2)), np.unique(rng.zipf(1.3, 12) % 600), None) for i in range(1_000)]
+    examples = [(i, label, ids, rng.integers(1, 4, len(ids))) for i, label, ids, _ in examples]
+    index = toxicity.Index(weights, examples)
+    dense = np.zeros((len(examples), 600))
+    for i, _, ids, tf in examples:
+        ids, weight = index.vector(ids, tf)
+        dense[i, ids] = weight
+    dense = np.unique(dense, axis=0)  # equal examples count as one
+    for _, _, ids, tf in examples[:60]:
+        at, weight = index.vector(ids, tf)
+        assert index.nearest(ids, tf, 10)[1] == pytest.approx(np.sort(dense[:, at] @ weight)[::-1][:10], abs=1e-5)
 
 
 def test_scores_and_counts_of_a_language_model(corpus):
