@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.config import FEED_OPS
+from rollcall.operators.dedup import dealt_by_key
 from rollcall.sources.schemas import RAW_COLUMNS
 
 KEY = "enrollment_annualized_key"
@@ -67,7 +68,7 @@ def current_state(versions: DataFrame) -> DataFrame:
 
 def upsert_enrollment_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge the change feed into the raw snapshot: the current version of every record."""
-    return current_state(snapshot_versions(raw).unionByName(feed_versions(feed)))
+    return current_state(dealt_by_key(snapshot_versions(raw).unionByName(feed_versions(feed)), KEY))
 
 
 def feed_replays(feed: DataFrame) -> DataFrame:

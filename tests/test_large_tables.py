@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators import clean, dedup
+from rollcall.operators import clean, dedup, feed
 from rollcall.plans.clean_store import read_records
-from rollcall.sources.tables import read_raw
+from rollcall.sources.tables import read_feed, read_raw
 
 JOBS = {
     "clean": lambda spark, base: clean.clean_enrollment(read_records(spark, base)),
+    "merged feed": lambda spark, base: feed.upsert_enrollment_feed(read_raw(spark, base), read_feed(spark, base)),
 }
 
 
