@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from rollcall.config import CURRENT_YEAR
 from rollcall.operators import feed as FD
+from rollcall.operators.dedup import dealt_by_key
 from rollcall.operators.refresh import matching
 from rollcall.sources.schemas import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from rollcall.sources.sinks import checkpoint_dir
@@ -123,7 +124,7 @@ def _versions(spark: SparkSession, snapshot_path: str, feed_path: str, max_files
 
 def current_versions(spark: SparkSession, out_dir: str) -> EpochLog:
     """The log of current versions; those that delete a record stay in it, so that a late change doesn't revive it."""
-    return EpochLog(spark, os.path.join(out_dir, "versions"), VERSIONS, FD.winners)
+    return EpochLog(spark, os.path.join(out_dir, "versions"), VERSIONS, lambda rows: FD.winners(dealt_by_key(rows, FD.KEY)))
 
 
 def start_current_state(spark: SparkSession, snapshot_path: str, feed_path: str, out_dir: str,
