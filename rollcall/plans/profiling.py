@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import clean as C
 from rollcall.operators import quality as Q
 from rollcall.operators.analysis import ml_aggregate
+from rollcall.plans.clean_store import read_records
 from rollcall.sources.tables import read_raw
 
 
@@ -47,7 +48,7 @@ def invalid_date_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def date_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of date-order problems before the range rule."""
-    return Q.date_order_summary(C.before_range_rule(read_raw(spark, base_dir)))
+    return Q.date_order_summary(C.before_range_rule(read_records(spark, base_dir)))
 
 
 def sparse_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
