@@ -18,12 +18,12 @@ def key_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def full_row_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surplus exact-copy rows of the raw fact."""
-    return Q.full_row_duplicates(read_raw(spark, base_dir))
+    return Q.full_row_duplicates(read_records(spark, base_dir))
 
 
 def near_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys with several differing versions after exact copies are removed."""
-    return Q.near_duplicate_keys(read_raw(spark, base_dir))
+    return Q.near_duplicate_keys(read_records(spark, base_dir))
 
 
 def delete_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
