@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rollcall.config import CleanParams, ModelParams
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
-from rollcall.operators.clean import clean_enrollment, quality_checks
+from rollcall.operators.clean import KEY, clean_enrollment, quality_checks
+from rollcall.operators.dedup import dealt_by_key
 from rollcall.sources.catalog import in_schema, read_catalog_table, register_tables, replace_together, stage
 from rollcall.sources.sinks import cut_lineage, require_passed
 
@@ -37,7 +38,8 @@ def publish(spark: SparkSession, raw_table: str, school_table: str, schema: str
         return spark.table(stage(df, name, run))
 
     try:
-        clean = staged_table(CLEAN, clean_enrollment(read_catalog_table(spark, raw_table), clean_params))
+        records = dealt_by_key(read_catalog_table(spark, raw_table), KEY)
+        clean = staged_table(CLEAN, clean_enrollment(records, clean_params))
         require_passed(quality_checks(clean, clean_params))
         features = staged_table(FEATURES, P.feature_table(P.enrollment_panel(clean)))
         frame = cut_lineage(M.training_frame(features, read_catalog_table(spark, school_table)))
