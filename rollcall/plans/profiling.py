@@ -33,7 +33,7 @@ def delete_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def school_year_cast_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """What converting the double school year to int does to live, deduplicated rows."""
-    return Q.school_year_cast_check(C.live_rows(C.deduplicated(read_raw(spark, base_dir))))
+    return Q.school_year_cast_check(C.live_rows(C.deduplicated(read_records(spark, base_dir))))
 
 
 def sentinel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
