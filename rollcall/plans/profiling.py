@@ -38,7 +38,7 @@ def school_year_cast_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentinel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows carrying the year-9999 sentinel per exit-date column, before nulling."""
-    return Q.sentinel_counts(C.live_rows(C.deduplicated(read_raw(spark, base_dir))))
+    return Q.sentinel_counts(C.live_rows(C.deduplicated(read_records(spark, base_dir))))
 
 
 def invalid_date_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
