@@ -53,7 +53,7 @@ def date_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sparse_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill rate of the two free-text reason columns dropped by cleaning."""
-    kept = C.drop_invalid_ranges(C.before_range_rule(read_raw(spark, base_dir)))
+    kept = C.drop_invalid_ranges(C.before_range_rule(read_records(spark, base_dir)))
     return Q.fill_rates(kept)
 
 
