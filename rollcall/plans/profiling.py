@@ -43,7 +43,7 @@ def sentinel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def invalid_date_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose entry date lies after their exit date."""
-    return Q.invalid_date_ranges(C.before_range_rule(read_raw(spark, base_dir)))
+    return Q.invalid_date_ranges(C.before_range_rule(read_records(spark, base_dir)))
 
 
 def date_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
