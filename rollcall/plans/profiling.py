@@ -28,7 +28,7 @@ def near_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of rows per soft-delete status after deduplication."""
-    return Q.value_share(C.deduplicated(read_raw(spark, base_dir)), "sys_delete_status")
+    return Q.value_share(C.deduplicated(read_records(spark, base_dir)), "sys_delete_status")
 
 
 def school_year_cast_check(spark: SparkSession, base_dir: str) -> DataFrame:
