@@ -23,6 +23,7 @@ from rollcall.operators import feed as FD
 from rollcall.operators import model as M
 from rollcall.operators import panel as P
 from rollcall.operators.history import enrollment_record_history
+from rollcall.plans.clean_store import read_records
 from rollcall.sources.sinks import checkpoint_dir, cut_lineage, write_if_passed, write_table
 from rollcall.sources.tables import read_feed, read_raw, read_school_dim
 
@@ -43,7 +44,7 @@ def run_clean_job(spark: SparkSession, base_dir: str, out_path: str,
     keep-latest once (checkpointed), evaluate the checks, write with
     overwrite, confirm the row count by reading back, compute the audit.
     """
-    versions = cut_lineage(C.deduplicated_with_counts(read_raw(spark, base_dir)))
+    versions = cut_lineage(C.deduplicated_with_counts(read_records(spark, base_dir)))
     clean = C.clean_from_versions(versions, params)
     checks = C.quality_checks(clean, params)
     check_rows = checks.collect()
@@ -133,7 +134,7 @@ def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_table_written(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the feature table from the clean fact; return the written table."""
     path = run_folder(spark, "features")
-    run_feature_job(spark, C.clean_enrollment(read_raw(spark, base_dir)), path)
+    run_feature_job(spark, C.clean_enrollment(read_records(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -147,7 +148,7 @@ def merged_feed_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, validate and write the next-year forecast; return the written forecast."""
     path = run_folder(spark, "forecast")
-    features = P.feature_table(P.enrollment_panel(C.clean_enrollment(read_raw(spark, base_dir))))
+    features = P.feature_table(P.enrollment_panel(C.clean_enrollment(read_records(spark, base_dir))))
     run_forecast_job(spark, features, read_school_dim(spark, base_dir), path)
     return spark.read.parquet(path)
 
