@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.dedup import dealt_by_key
 from rollcall.operators.feed import ARRIVAL, KEY, OP, feed_versions, snapshot_versions
 from rollcall.sources.schemas import RAW_COLUMNS
 
 TS = "last_updated_ts"
-SPAN_DAYS = 30
+SPAN, SPAN_DAYS = "_span", 30
 
 
 def _versions_by_time(versions: DataFrame) -> DataFrame:
     """Per record and time of change the version that wins: the latest arrival, then as in cleaning."""
     rest = [c for c in (ARRIVAL, "created_ts", *RAW_COLUMNS, OP) if c not in (KEY, TS)]
     order = list(dict.fromkeys(rest))
-    best = versions.groupBy(KEY, TS).agg(F.max(F.struct(*order)).alias("_best"))
-    return best.select(KEY, TS, *[F.col(f"_best.{c}").alias(c) for c in order])
+    best = versions.groupBy(KEY, SPAN, TS).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(KEY, SPAN, TS, *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
 def _with_next_change(versions: DataFrame) -> DataFrame:
@@ -31,11 +32,10 @@ def _with_next_change(versions: DataFrame) -> DataFrame:
     with very many changes isn't sorted in one task.  The last version of a span
     takes the first time of the next span that has any.
     """
-    spanned = versions.withColumn("_span", F.coalesce(F.floor(F.unix_seconds(TS) / (SPAN_DAYS * 86_400)), F.lit(-2**40)))
-    firsts = spanned.groupBy(KEY, "_span").agg(F.min(TS).alias("_first"))
-    after = firsts.select(KEY, "_span", F.lead("_first").over(Window.partitionBy(KEY).orderBy("_span")).alias("_after"))
-    within = F.lead(TS).over(Window.partitionBy(KEY, "_span").orderBy(TS))
-    return (spanned.withColumn("_within", within).join(after, [KEY, "_span"], "left")
+    firsts = versions.groupBy(KEY, SPAN).agg(F.min(TS).alias("_first"))
+    after = firsts.select(KEY, SPAN, F.lead("_first").over(Window.partitionBy(KEY).orderBy(SPAN)).alias("_after"))
+    within = F.lead(TS).over(Window.partitionBy(KEY, SPAN).orderBy(TS))
+    return (versions.withColumn("_within", within).join(after, [KEY, SPAN], "left")
             .withColumn("valid_to", F.coalesce("_within", "_after")))
 
 
@@ -47,6 +47,8 @@ def enrollment_record_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     copies and replays add nothing.  A deletion ends the version before it and
     has no row of its own.  ``enrollment_annualized_key`` must not be NULL.
     """
-    versions = _versions_by_time(snapshot_versions(raw).unionByName(feed_versions(feed)))
+    versions = snapshot_versions(raw).unionByName(feed_versions(feed)).withColumn(
+        SPAN, F.coalesce(F.floor(F.unix_seconds(TS) / (SPAN_DAYS * 86_400)), F.lit(-2**40)))
+    versions = _versions_by_time(dealt_by_key(versions, KEY, SPAN))
     return (_with_next_change(versions).filter(F.coalesce(F.col(OP) != "D", F.lit(True)))
             .select(*RAW_COLUMNS, "valid_to"))

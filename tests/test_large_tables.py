@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators import clean, dedup, feed, quality
+from rollcall.operators import clean, dedup, feed, history, quality
 from rollcall.plans.clean_store import read_records
 from rollcall.sources.tables import read_feed, read_raw
 
@@ -11,6 +11,7 @@ JOBS = {
     "clean": lambda spark, base: clean.clean_enrollment(read_records(spark, base)),
     "merged feed": lambda spark, base: feed.upsert_enrollment_feed(read_raw(spark, base), read_feed(spark, base)),
     "near duplicates": lambda spark, base: quality.near_duplicate_keys(read_records(spark, base)),
+    "history": lambda spark, base: history.enrollment_record_history(read_raw(spark, base), read_feed(spark, base)),
 }
 
 
