@@ -31,11 +31,13 @@ WINDOW = 2048
 END = 1
 SHARD_BYTES = 6_000_000
 K1, B = 1.2, 0.75
+SPARSE = 0.85  # an index with a smaller share of unused documents is made anew from these
 SAMPLE = 16_000  # documents that topics are learned from, at most
 DIMENSIONS = 2_048
 ROUNDS = 8
 # Words as the vocabulary was built on: contractions, letters, digits, other marks, white space.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A run ends where its kind of characters does, so it's taken whole (++) and no shorter one is tried.
+PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 @lru_cache(maxsize=2)
@@ -53,7 +55,7 @@ class Index:
     """BM25 inverted index of one shard's documents, given as arrays of token ids."""
 
     def __init__(self, docs: list[np.ndarray]):
-        length = np.fromiter(map(len, docs), dtype=np.int64, count=len(docs))
+        self.length = length = np.fromiter(map(len, docs), dtype=np.int64, count=len(docs))
         size = 1 + max((int(d.max()) for d in docs if len(d)), default=0)
         pairs = np.concatenate([np.full(len(d), i, dtype=np.int64) * size + d for i, d in enumerate(docs)])
         pairs, times = np.unique(pairs, return_counts=True)
@@ -69,14 +71,23 @@ class Index:
         first = np.searchsorted(doc[asked], np.arange(len(docs) + 1))
         self.query = [term[asked[a:b]] for a, b in zip(first[:-1], first[1:])]
         self.unused = np.ones(len(docs), dtype=bool)
+        self.listed = len(docs)
+
+    def _forget_used(self) -> None:
+        """Take used documents out of the lists once they are a good part of them, so that searches get shorter."""
+        left = np.count_nonzero(self.unused)
+        if left < SPARSE * self.listed:
+            kept = self.unused[self.doc]
+            self.ends = np.append(0, np.cumsum(kept))[self.ends]
+            self.doc, self.weight, self.listed = self.doc[kept], self.weight[kept], left
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share a term with the seed, the nearest first."""
-        spans = [slice(self.ends[t], self.ends[t + 1]) for t in self.query[seed]]
-        if not spans:
-            return np.empty(0, dtype=np.int64)
-        scores = np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                             np.concatenate([self.weight[s] for s in spans]), minlength=len(self.unused))
+        self._forget_used()
+        terms = self.query[seed]
+        first, held = self.ends[terms], self.ends[terms + 1] - self.ends[terms]
+        at = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())  # the terms' lists, one after the other
+        scores = np.bincount(self.doc[at], self.weight[at], minlength=len(self.unused))
         found = np.flatnonzero((scores > 0) & self.unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
@@ -106,14 +117,17 @@ def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, i
             rest, cut = 0, None
             if not offset:
                 continue
-            for near in index.neighbours(at):
-                if offset + len(docs[near]) <= window:
-                    index.unused[near] = False
-                    put(near, 0, len(docs[near]))
-                    if not offset:
-                        break
-                elif cut is None:
-                    cut = near
+            found = index.neighbours(at)
+            lengths = index.length[found]
+            while offset and len(found):
+                fits = lengths <= window - offset
+                first = int(fits.argmax()) if fits.any() else len(found)
+                if first and cut is None:
+                    cut = found[0]
+                if first < len(found):
+                    index.unused[found[first]] = False
+                    put(found[first], 0, int(lengths[first]))
+                found, lengths = found[first + 1:], lengths[first + 1:]
             if offset and cut is not None:
                 index.unused[cut] = False
                 gap = window - offset

@@ -190,6 +190,16 @@ def test_neighbours_are_ranked_by_all_shared_terms():
     assert index.neighbours(0).tolist() == [2, 1]
 
 
+def test_searches_get_shorter_as_documents_are_used():
+    rng = np.random.default_rng(7)
+    docs = [rng.integers(0, 60, 40).astype(np.uint32) for _ in range(100)]
+    index, whole = packing.Index(docs), packing.Index(docs)
+    ranked = whole.neighbours(0)
+    index.unused[10:] = False
+    assert index.neighbours(0).tolist() == ranked[ranked < 10].tolist()
+    assert len(index.doc) < len(whole.doc) / 5
+
+
 def test_shards_are_even_and_slots_gapless(spark, tmp_path, empty):
     rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 50)) for i in range(3_000)] + [(3_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
