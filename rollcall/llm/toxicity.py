@@ -5,18 +5,20 @@ text becomes a TF-IDF vector over all words of the examples, with document
 frequencies counted over the whole corpus.  Words and word beginnings that are
 clearly more frequent in toxic examples weigh more.  The nearest examples by
 exact cosine come from an inverted index: the postings of rare terms are added
-up, and for the most common terms, whose postings would be long, the
-largest weight in each block of examples bounds what they can add.  Only
-blocks that can still hold one of the nearest are compared in full.  Examples
-vote by their nearness, and the vote is calibrated on the examples themselves,
-each judged without its own copies.
+up, and the most common terms, whose postings would be long, are multiplied as
+one matrix for several texts at once.  Examples vote by their nearness, and the
+vote is calibrated on the examples themselves, each judged without its own
+copies.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.words import Remembered, hashed_sample, letter_words
+from rollcall.llm.bpe import slices
+from rollcall.llm.words import LETTERS, Remembered, hashed_sample, letter_words
 from rollcall.sources.sinks import cut_lineage
 from rollcall.sources.tables import read_table
 
@@ -34,9 +37,10 @@ LEAST_Z = 5.0
 TELLING = 16.0  # times the weight of other terms
 DOUBT = 1.0
 NEAR = 0.05  # a distance at which a vote counts half as much as that of a copy
-COMMON_TERMS = 256
-MOST_WORDS = 100_000  # that a task remembers
-BLOCK = 64
+COMMON_TERMS = 512
+TOGETHER = 200_000  # characters of the texts whose terms are looked up at once
+ASKED = 64  # texts compared with the examples at once
+BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers that spread the hashes of spellings
 
 
 def terms_of(word: str) -> list[str]:
@@ -90,33 +94,98 @@ def term_key(term: str) -> int:
     return xxhash.xxh64_intdigest(term)
 
 
-class Terms(dict):
-    """For each word, the numbers of its terms among the sorted ``keys``: the word and its telling beginnings."""
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For each code point, whether it's a letter."""
+    letter = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for run in LETTERS.finditer("".join(map(chr, range(len(letter))))):
+        letter[run.start():run.end()] = True
+    return letter
 
-    def __init__(self, keys: np.ndarray, beginnings: frozenset[str]):
-        super().__init__()
-        self.keys, self.beginnings = keys, beginnings
 
-    def learn(self, words: list[str]) -> None:
-        """Look up the words not met before, all at once."""
-        new = [w for w in set(words) if w not in self]
-        found = [(w, t) for w in new for t in terms_of(w) if t == w or t in self.beginnings]
-        keys = np.fromiter((term_key(t) for _, t in found), dtype=np.uint64, count=len(found))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        self.update(dict.fromkeys(new, ()))
-        for (word, _), i, known in zip(found, at.tolist(), (self.keys[at] == keys).tolist()):
-            if known:
-                self[word] += (i,)
+class Runs:
+    """The words of a text in lower case, as runs of letters, with hashes of their spelling.
 
-    def frequencies(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted numbers of a text's terms, and how often it has each."""
-        words = letter_words(text)
-        if not words or not len(self.keys):
-            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        if len(self) > MOST_WORDS:
-            self.clear()
-        self.learn(words)
-        return np.unique(np.array([t for w in words for t in self[w]], dtype=np.int64), return_counts=True)
+    A hash is a polynomial of the letters, so differences of the text's running
+    sums give those of all words and of their beginnings at once.
+    """
+
+    def __init__(self, text: str):
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        edges = np.flatnonzero(np.diff(_letters()[codes], prepend=False, append=False))
+        self.start, self.length = edges[::2], edges[1::2] - edges[::2]
+        mixed = (codes + np.uint64(1)) * np.uint64(MIX)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(MIX)
+        self.sums = np.append(np.uint64(0), np.cumsum(mixed * np.cumprod(np.full(len(codes), BASE, dtype=np.uint64))))
+        self.back = np.cumprod(np.full(len(codes), pow(BASE, -1, 2**64), dtype=np.uint64))[self.start]
+
+    def spelling(self, words: np.ndarray | slice = slice(None), letters: int | None = None) -> np.ndarray:
+        """Hashes of some words, or of their first letters, which differ from those of a word spelled so."""
+        start = self.start[words]
+        hashes = (self.sums[start + (letters or self.length[words])] - self.sums[start]) * self.back[words]
+        return ~hashes if letters else hashes
+
+
+def spelling(terms: list[str]) -> np.ndarray:
+    """Hashes of terms, each a word or the beginning of one, as :class:`Runs` has them."""
+    hashes = Runs(" ".join(terms)).spelling()
+    return np.where([t.endswith("*") for t in terms], ~hashes, hashes) if terms else hashes
+
+
+def _places(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of some lists that lie in one array, list after list."""
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def _place_in(hashes: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some hashes are among the ordered ones, and where these are."""
+    at = np.searchsorted(ordered, hashes)
+    here = np.flatnonzero(at < len(ordered))
+    here = here[ordered[at[here]] == hashes[here]]
+    return here, at[here]
+
+
+class Terms:
+    """Finds the terms of texts, given the ``hashes`` of their spelling: known words and telling beginnings.
+
+    The number of a term is its place among the hashes.
+    """
+
+    def __init__(self, hashes: np.ndarray, beginnings: list[str]):
+        self.size, self.number = len(hashes), np.argsort(hashes)
+        self.hashes = hashes[self.number]
+        self.begun = np.sort(spelling(beginnings))
+        self.starts = np.unique(spelling([t[:BEGINNINGS[0]] + "*" for t in beginnings]))
+
+    def frequencies(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the sorted numbers of its terms, and how often it has each."""
+        texts = [(t or "").lower() for t in texts]
+        for a, b in slices(texts, TOGETHER):
+            yield from self._found(texts[a:b])
+
+    def _found(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        runs = Runs(" ".join(texts))
+        text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), runs.start, side="right")
+        words, hashes = [np.arange(len(text))], [runs.spelling()]
+        long = np.flatnonzero(runs.length >= BEGINNINGS[0])
+        long = long[_place_in(runs.spelling(long, BEGINNINGS[0]), self.starts)[0]]
+        for letters in BEGINNINGS:
+            long = long[runs.length[long] >= letters]
+            begun = runs.spelling(long, letters)
+            telling, _ = _place_in(begun, self.begun)
+            words.append(long[telling])
+            hashes.append(begun[telling])
+        distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        number = np.full(len(distinct), -1)
+        known, at = _place_in(distinct, self.hashes)
+        number[known] = self.number[at]
+        number, text = number[which], text[np.concatenate(words)]
+        size = max(1, self.size)
+        found, times = np.unique((text * size + number)[number >= 0], return_counts=True)
+        ends = np.searchsorted(found, np.arange(len(texts) + 1) * size)
+        found %= size
+        return ((found[a:b], times[a:b]) for a, b in zip(ends[:-1], ends[1:]))
 
 
 class Index:
@@ -137,7 +206,7 @@ class Index:
         self.labels = np.array([np.mean([label for _, label, *_ in group]) for *_, group in filled])
         self.ids = np.array([min(i for i, *_ in group) for *_, group in filled], dtype=np.int64)
         self.row_of = {i: row for row, (*_, group) in enumerate(filled) for i, *_ in group}
-        self.size = -(-len(filled) // BLOCK) * BLOCK
+        self.size = len(filled)
         term = np.concatenate([ids for ids, *_ in filled] or [np.empty(0, dtype=np.int64)])
         weight = np.concatenate([w for _, w, _ in filled] or [np.empty(0)]).astype(np.float32)
         row = np.repeat(np.arange(len(filled), dtype=np.int32), [len(ids) for ids, *_ in filled])
@@ -146,9 +215,8 @@ class Index:
         self.place = np.full(len(weights), -1, dtype=np.int32)
         self.place[common] = np.arange(len(common))
         often = self.place[term] >= 0
-        self.common = np.zeros((self.size // BLOCK, len(common), BLOCK), dtype=np.float32)
-        self.common[row[often] // BLOCK, self.place[term[often]], row[often] % BLOCK] = weight[often]
-        self.bound = self.common.max(axis=2)
+        self.common = np.zeros((len(common), self.size), dtype=np.float32)
+        self.common[self.place[term[often]], row[often]] = weight[often]
         term, weight, row = term[~often], weight[~often], row[~often]
         order = np.argsort(term, kind="stable")
         self.row, self.weight = row[order], weight[order]
@@ -163,25 +231,32 @@ class Index:
 
     def nearest(self, ids: np.ndarray, tf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the k nearest examples that share a term, the nearest first."""
-        ids, weights = self.vector(ids, tf)
-        if not len(ids) or not self.size:
-            return np.empty(0, dtype=np.int64), np.empty(0)
-        rare = self.place[ids] < 0
-        start, count = self.first[ids[rare]], self.postings[ids[rare]]
-        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        partial = np.bincount(self.row[at], self.weight[at] * np.repeat(weights[rare], count), minlength=self.size).reshape(-1, BLOCK)
-        terms, asked = self.place[ids[~rare]], weights[~rare].astype(np.float32)
-        most = partial.max(axis=1) + self.bound[:, terms] @ asked + 1e-6
-        cosines = lambda blocks: partial[blocks] + asked @ self.common[np.ix_(blocks, terms)]
-        blocks, tried = np.arange(len(most)), -(-k // BLOCK) + 3
-        if tried < len(most):
-            least = np.partition(cosines(np.argpartition(most, -tried)[-tried:]), -k, axis=None)[-k]
-            blocks = np.flatnonzero(most >= least)
-        scores = cosines(blocks).ravel()
-        rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        rows, scores = rows[scores > 0], scores[scores > 0]
-        best = np.lexsort((rows, -scores))[:k]
-        return rows[best], np.minimum(scores[best], 1.0)
+        return next(self.nearest_to([(ids, tf)], k))
+
+    def nearest_to(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for each of many texts."""
+        texts = iter(texts)
+        while some := [self.vector(*t) for t in islice(texts, ASKED)]:
+            for scores, least in zip(*self._cosines(some, k)):
+                rows = np.flatnonzero((scores >= least) & (scores > 0))
+                best = rows[np.argsort(-scores[rows], kind="stable")[:k]]
+                yield best, np.minimum(scores[best], 1.0)
+
+    def _cosines(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines of each text with all examples, and the k-th largest of them."""
+        ids, weights = (np.concatenate(x) for x in zip(*texts))
+        text = np.repeat(np.arange(len(texts)), [len(ids) for ids, _ in texts])
+        often = self.place[ids] >= 0
+        # Always as many rows, so that a text's sums don't depend on the texts beside it.
+        asked = np.zeros((ASKED, len(self.common)), dtype=np.float32)
+        asked[text[often], self.place[ids[often]]] = weights[often]
+        ids, weights, text = ids[~often], weights[~often], text[~often]
+        held = self.postings[ids]
+        at = _places(self.first[ids], held)
+        rare = np.bincount(np.repeat(text * self.size, held) + self.row[at], self.weight[at] * np.repeat(weights, held),
+                           minlength=len(texts) * self.size).reshape(len(texts), self.size)
+        scores = rare + (asked @ self.common)[:len(texts)]
+        return scores, np.partition(scores, -k, axis=1)[:, -k] if k < self.size else np.zeros(len(texts))
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic examples, weighted by nearness; little likeness counts as clean."""
@@ -205,59 +280,56 @@ class Classifier:
     Until it is calibrated on toxic and clean examples, every text scores 0.
     """
 
-    def __init__(self, keys: np.ndarray, beginnings: frozenset[str], index: Index, neighbours: int):
-        self.keys, self.beginnings, self.index, self.neighbours, self.curve = keys, beginnings, index, neighbours, None
+    def __init__(self, terms: Terms, index: Index, neighbours: int):
+        self.terms, self.index, self.neighbours, self.curve = terms, index, neighbours, None
 
     def calibrate(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> None:
         """Fit the curve from vote to score; neither an example nor its copies vote on it."""
         votes = []
-        for i, _, ids, tf in examples:
-            rows, scores = self.index.nearest(ids, tf, self.neighbours + 1)
+        for (i, *_), (rows, scores) in zip(examples, self.index.nearest_to((e[2:] for e in examples), self.neighbours + 1)):
             others = rows != self.index.row_of.get(i, -1)
             votes.append(self.index.vote(rows[others][:self.neighbours], scores[others][:self.neighbours]))
         self.curve = _logistic(np.array(votes), np.array([label for _, label, *_ in examples], dtype=float))
 
-    def score(self, ids: np.ndarray, tf: np.ndarray) -> tuple[float, list[int]]:
-        """Score, and the ids of the nearest examples as evidence."""
-        rows, scores = self.index.nearest(ids, tf, self.neighbours)
-        evidence = self.index.ids[rows].tolist()
-        if self.curve is None:
-            return 0.0, evidence
-        x = self.curve[0] + self.curve[1] * self.index.vote(rows, scores)
-        return 1 / (1 + math.exp(-x)), evidence
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text its score, and the ids of the nearest examples as evidence."""
+        for rows, scores in self.index.nearest_to(self.terms.frequencies(texts), self.neighbours):
+            x = self.curve[0] + self.curve[1] * self.index.vote(rows, scores) if self.curve else -math.inf
+            yield 1 / (1 + math.exp(-x)), self.index.ids[rows].tolist()
 
 
 def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct words of all texts of a task, as keys."""
-    keys, seen = Remembered(term_key), set()
+    """The distinct words of the texts, as keys and hashes of their spelling."""
     for rows in batches:
+        seen: set[str] = set()
         for text in rows["text"]:
-            keys.trim()
-            seen.update(map(keys.__getitem__, letter_words(text)))
-    yield pd.DataFrame({"key": np.fromiter(seen, dtype=np.uint64, count=len(seen)).view(np.int64)})
+            seen.update(letter_words(text))
+        words = list(seen)
+        keys = np.fromiter(map(term_key, words), dtype=np.uint64, count=len(words))
+        yield pd.DataFrame({"key": keys.view(np.int64), "spelling": spelling(words).view(np.int64)})
 
 
-def _frequencies(keys: np.ndarray, beginnings: frozenset[str]):
+def _frequencies(terms: Terms):
     """A task function: the term numbers of each text and their frequencies, packed."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = Terms(keys, beginnings)
         for rows in batches:
-            found = [terms.frequencies(text) for text in rows["text"]]
+            found = list(terms.frequencies(rows["text"]))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"],
                                 "term": [ids.tobytes() for ids, _ in found], "tf": [tf.tobytes() for _, tf in found]})
 
     return count
 
 
-def _texts_with_terms(keys: np.ndarray, beginnings: frozenset[str]):
+def _texts_with_terms(terms: Terms):
     """A task function: in how many of its texts each term occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, texts = Terms(keys, beginnings), np.zeros(len(keys), dtype=np.int64)
+        texts = np.zeros(terms.size, dtype=np.int64)
         for rows in batches:
-            for text, times in Counter(rows["text"]).items():
-                texts[terms.frequencies(text)[0]] += times
+            copies = Counter(rows["text"])
+            for (ids, _), times in zip(terms.frequencies(list(copies)), copies.values()):
+                texts[ids] += times
         found = np.flatnonzero(texts)
         yield pd.DataFrame({"term": found, "texts": texts[found]})
 
@@ -283,19 +355,21 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, terms: int =
         F.broadcast(picked.select("doc_id", F.col("toxic").cast("int").alias("label"))), "doc_id"))  # bounded by examples
     telling = toxic_terms(texts.select("text", "label").distinct(), terms)
     texts = cut_lineage(hashed_sample(texts, compared))
-    words = texts.select("text").mapInPandas(_words, "key long").distinct().toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    words = texts.select("text").mapInPandas(_words, "key long, spelling long").distinct().toPandas()
+    word_keys, hashes = (words[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("key", "spelling"))
     telling_keys = np.array([term_key(t) for t in telling], dtype=np.uint64)
-    keys, beginnings = np.union1d(words, telling_keys), frozenset(t for t in telling if t.endswith("*"))
+    keys, first = np.unique(np.append(word_keys, telling_keys), return_index=True)
+    known = Terms(np.append(hashes, spelling(telling))[first], [t for t in telling if t.endswith("*")])
     rows = [(r["doc_id"], r["label"], np.frombuffer(r["term"], dtype=np.int64), np.frombuffer(r["tf"], dtype=np.int64))
-            for r in texts.mapInPandas(_frequencies(keys, beginnings), "doc_id long, label int, term binary, tf binary").collect()]
+            for r in texts.mapInPandas(_frequencies(known), "doc_id long, label int, term binary, tf binary").collect()]
     frequency = np.zeros(len(keys))
     if rows:
-        held = (docs.select("text").mapInPandas(_texts_with_terms(keys, beginnings), "term long, texts long")
+        held = (docs.select("text").mapInPandas(_texts_with_terms(known), "term long, texts long")
                 .groupBy("term").agg(F.sum("texts").alias("texts")).toPandas())
         frequency[held["term"].to_numpy(dtype=np.int64)] = held["texts"]
     weights = 1 + np.log((1 + max(1, docs.count())) / (1 + frequency))
     weights[np.searchsorted(keys, telling_keys)] *= TELLING
-    model = Classifier(keys, beginnings, Index(weights, rows), neighbours)
+    model = Classifier(known, Index(weights, rows), neighbours)
     if 0 < sum(label for _, label, *_ in rows) < len(rows):
         model.calibrate(rows)
     return model
@@ -311,9 +385,8 @@ def scores(text: Column, model: Classifier) -> Column:
 
     @F.pandas_udf("score double, evidence array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        known = shared.value
-        terms = Terms(known.keys, known.beginnings)
-        found = {text: known.score(*terms.frequencies(text)) for text in dict.fromkeys(texts)}
+        distinct = list(dict.fromkeys(texts))
+        found = dict(zip(distinct, shared.value.score(distinct)))
         return pd.DataFrame([found[text] for text in texts], columns=["score", "evidence"])
 
     return of(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -69,6 +70,27 @@ def test_the_copy_of_an_example_finds_it(spark, corpus):
     assert found["evidence"] == [900]
 
 
+def test_terms_of_many_texts_are_found_at_once():
+    """Made-up texts with marks, digits, letters of several scripts, and no letters at all."""
+    rng = np.random.default_rng(5)
+    texts = [None, "", " ", "4 + 4", *("".join(rng.choice(list("abAB\u00df\u0130\u03a3\u0436\u4e2d\u00bd\U0001d49c_ 7-\n"), 80)) for _ in range(300))]
+    words = [toxicity.letter_words(t) for t in texts]
+    some = sorted({w for x in words for w in x})[::2]
+    beginnings = sorted({w[:n] + "*" for x in words for w in x for n in toxicity.BEGINNINGS if len(w) >= n})[::3]
+    number = {t: i for i, t in enumerate([*some, *beginnings])}
+    found = toxicity.Terms(toxicity.spelling(list(number)), beginnings).frequencies(texts)
+    for mine, (ids, times) in zip(words, found, strict=True):
+        want = Counter(number[t] for w in mine for t in toxicity.terms_of(w) if t in number)
+        assert dict(zip(ids.tolist(), times.tolist())) == want and ids.tolist() == sorted(want)
+
+
+def test_a_text_scores_the_same_in_any_company(corpus):
+    model = toxicity.fit(corpus, corpus)
+    texts = [r["text"] for r in corpus.collect()]
+    together = list(model.score(texts))
+    assert together[::37] == [next(model.score([t])) for t in texts[::37]]
+
+
 def test_block_bounds_lose_no_neighbour():
     rng = np.random.default_rng(1)
     weights = rng.uniform(1, 3, 600)
