@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ SPARSE = 0.85  # an index with a smaller share of unused documents is made anew
 SAMPLE = 16_000  # documents that topics are learned from, at most
 DIMENSIONS = 2_048
 ROUNDS = 8
+TOGETHER = 200  # texts that a task encodes at once
 # Words as the vocabulary was built on: contractions, letters, digits, other marks, white space.
 # A run ends where its kind of characters does, so it's taken whole (++) and no shorter one is tried.
 PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -172,15 +174,17 @@ class Topics:
 
 
 def _encoded(vocabulary: str, topics: Topics | None):
-    """A task function: token ids and topic of each text."""
+    """A task function: token ids and topic of each text.  Only a few texts at a time leave their Arrow batch."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end = tokenizer(vocabulary), np.array([END], dtype=np.uint32)
         for rows in batches:
-            for a in range(0, len(rows), 1_000):
-                part = rows.iloc[a:a + 1_000]
-                ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end).astype("<u4") for t in part["text"]]
-                yield pd.DataFrame({"topic": topics.nearest(ids) if topics else 0, "doc_id": part["doc_id"].to_numpy(), "ids": [d.tobytes() for d in ids]})
+            for a in range(0, rows.num_rows, TOGETHER):
+                part = rows.slice(a, TOGETHER)
+                ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end).astype("<u4") for t in part["text"].to_pylist()]
+                topic = topics.nearest(ids) if topics else np.zeros(len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(topic.astype(np.int32)), part["doc_id"], pa.array([d.tobytes() for d in ids], pa.binary())],
+                                                 names=["topic", "doc_id", "ids"])
 
     return encode
 
@@ -200,10 +204,10 @@ def dealt(docs: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES) -> D
     if shards > 1:
         wanted = min(SAMPLE, 20 * shards)
         some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)) < wanted) if wanted < count else docs
-        sample = [np.frombuffer(r["ids"], dtype="<u4") for r in some.mapInPandas(_encoded(vocabulary, None), ENCODED).select("ids").limit(2 * SAMPLE).collect()]
+        sample = [np.frombuffer(r["ids"], dtype="<u4") for r in some.mapInArrow(_encoded(vocabulary, None), ENCODED).select("ids").limit(2 * SAMPLE).collect()]
         topics = Topics(sample, min(shards, SAMPLE // 4)) if sample else None
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
-    docs.mapInPandas(_encoded(vocabulary, topics), ENCODED).write.parquet(path)
+    docs.mapInArrow(_encoded(vocabulary, topics), ENCODED).write.parquet(path)
     encoded = spark.read.schema(ENCODED).parquet(path)
     # Shards hold equal numbers of tokens, as far as topics allow.
     sizes = {r["topic"]: r["size"] for r in encoded.groupBy("topic").agg(F.sum(F.octet_length("ids").cast("long")).alias("size")).collect()}

@@ -37,7 +37,8 @@ LEAST_Z = 5.0
 TELLING = 16.0  # times the weight of other terms
 DOUBT = 1.0
 NEAR = 0.05  # a distance at which a vote counts half as much as that of a copy
-COMMON_TERMS = 512
+COMMON_TERMS = 256
+MOST_WORDS = 20_000  # whose terms a task remembers
 TOGETHER = 200_000  # characters of the texts whose terms are looked up at once
 ASKED = 64  # texts compared with the examples at once
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers that spread the hashes of spellings
@@ -54,7 +55,7 @@ def _term_counts(known: frozenset[str] | None):
         return [t for t in terms_of(word) if known is None or t in known]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = Remembered(find)
+        terms = Remembered(find, MOST_WORDS)
         for rows in batches:
             found: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, label in zip(rows["text"], rows["label"]):
@@ -160,9 +161,9 @@ class Terms:
 
     def frequencies(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the sorted numbers of its terms, and how often it has each."""
-        texts = [(t or "").lower() for t in texts]
+        texts = [t or "" for t in texts]
         for a, b in slices(texts, TOGETHER):
-            yield from self._found(texts[a:b])
+            yield from self._found([t.lower() for t in texts[a:b]])
 
     def _found(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         runs = Runs(" ".join(texts))
