@@ -36,10 +36,10 @@ SPARSE = 0.85  # an index with a smaller share of unused documents is made anew
 SAMPLE = 16_000  # documents that topics are learned from, at most
 DIMENSIONS = 2_048
 ROUNDS = 8
-TOGETHER = 200  # texts that a task encodes at once
+TOGETHER = 200  # texts that a task encodes, or compares with topics, at once
 # Words as the vocabulary was built on: contractions, letters, digits, other marks, white space.
-# A run ends where its kind of characters does, so it's taken whole (++) and no shorter one is tried.
-PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# All but white space is one group without look-ahead or possessive runs, which is matched in a single pass.
+PATTERN = r"(?:'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+))|\s++$|\s+(?!\S)|\s"
 
 
 @lru_cache(maxsize=2)
@@ -53,20 +53,26 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def counted(docs: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document number, term and times of all terms below ``size``, by document and term."""
+    narrow = np.min_scalar_type(max(len(docs) * size, 1))  # narrow numbers sort faster
+    pairs = np.concatenate([d[d < size].astype(narrow) + narrow.type(i * size) for i, d in enumerate(docs)])
+    pairs, times = np.unique(pairs, return_counts=True)
+    return *np.divmod(pairs.astype(np.int64), size), times
+
+
 class Index:
     """BM25 inverted index of one shard's documents, given as arrays of token ids."""
 
     def __init__(self, docs: list[np.ndarray]):
         self.length = length = np.fromiter(map(len, docs), dtype=np.int64, count=len(docs))
         size = 1 + max((int(d.max()) for d in docs if len(d)), default=0)
-        pairs = np.concatenate([np.full(len(d), i, dtype=np.int64) * size + d for i, d in enumerate(docs)])
-        pairs, times = np.unique(pairs, return_counts=True)
-        doc, term = np.divmod(pairs, size)
+        doc, term, times = counted(docs, size)
         held = np.bincount(term, minlength=size)
         idf = np.log(1 + (len(docs) - held + 0.5) / (held + 0.5))
         weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[doc] / length.mean()))
         self.ends = np.append(0, np.cumsum(held))
-        by_term = np.argsort(term, kind="stable")
+        by_term = np.argsort(term.astype(np.min_scalar_type(size)), kind="stable")
         self.doc, self.weight = doc[by_term], weight[by_term]
         # All terms that another document has too are a document's query.
         asked = np.flatnonzero(held[term] > 1)
@@ -160,9 +166,11 @@ class Topics:
     def vectors(self, docs: list[np.ndarray]) -> np.ndarray:
         """A vector of length 1 for each document, or 0 if it has no known term."""
         out = np.zeros((len(docs), DIMENSIONS), dtype=np.float32)
-        for row, doc in zip(out, docs):
-            terms, times = np.unique(doc[doc < len(self.idf)], return_counts=True)
-            row += np.bincount(self.dimension[terms], self.sign[terms] * self.idf[terms] * (1 + np.log(times)), DIMENSIONS)
+        for a in range(0, len(docs), TOGETHER):
+            part = out[a:a + TOGETHER]
+            doc, terms, times = counted(docs[a:a + TOGETHER], len(self.idf))
+            part += np.bincount(doc * DIMENSIONS + self.dimension[terms], self.sign[terms] * self.idf[terms] * (1 + np.log(times)),
+                                part.size).reshape(part.shape)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def _nearest(self, vectors: np.ndarray) -> np.ndarray:

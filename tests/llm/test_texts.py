@@ -210,3 +210,13 @@ def test_shards_are_even_and_slots_gapless(spark, tmp_path, empty):
     sharding.write_shards(docs, str(tmp_path / "shards"), 8)
     assert {r["shard"]: r["count"] for r in spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().collect()} == got["shard"].value_counts().to_dict()
     assert sharding.assign_shards(empty, 8).count() == 0
+
+
+def test_topic_vectors_of_many_documents_are_those_of_each():
+    rng = np.random.default_rng(7)
+    docs = [rng.integers(0, 500, n).astype(np.uint32) for n in rng.integers(0, 40, packing.TOGETHER + 50)]
+    topics = packing.Topics(docs[:100], 5)
+    assert np.array_equal(topics.vectors(docs), np.concatenate([topics.vectors([d]) for d in docs]))
+    doc, term, times = packing.counted(docs, 300)
+    assert [(d, t, n) for d, t, n in zip(doc, term, times)] == [
+        (i, t, n) for i, d in enumerate(docs) for t, n in zip(*np.unique(d[d < 300], return_counts=True))]
