@@ -23,3 +23,12 @@ def test_tasks_follow_the_rows(spark, small_dir, monkeypatch, job):
     dealt = JOBS[job](spark, small_dir)
     assert dealt.agg(F.count("*"), F.sum(F.xxhash64(*dealt.columns) % 1_000_003)).first() == expected
     assert dealt.rdd.getNumPartitions() >= read_raw(spark, small_dir).count() // 100
+
+
+def test_rows_scanned_by_one_task_are_dealt_before_they_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_A_TASK", 600)
+    rows = spark.range(1_000).selectExpr("id % 400 AS key", "id").coalesce(1)
+    dealt = dedup.dealt_by_key(rows, "key").withColumn("part", F.spark_partition_id())
+    assert dealt.groupBy("part").count().agg(F.max("count")).first()[0] <= 600
+    assert dealt.groupBy("key").agg(F.count_distinct("part").alias("parts")).where("parts > 1").count() == 0
+    assert dealt.count() == 1_000
